@@ -12,20 +12,24 @@ from pyspark.sql import functions as F
 
 
 def carried_last(df: DataFrame, keys: list[str], order: list[str], chunk: str, value: Column, out: str,
-                 include_current: bool = False) -> DataFrame:
+                 include_current: bool = False, reverse: bool = False) -> DataFrame:
     """Add ``out``: the last non-null ``value`` among the key's earlier rows (or up to this row).
 
     Rows are ordered by ``order`` inside ``chunk``, and chunks must increase with ``order``.
-    The result is null when no such row exists.
+    With ``reverse`` the order is flipped: the result is the first non-null value among
+    later rows. The result is null when no such row exists.
     """
-    w = Window.partitionBy(*keys, chunk).orderBy(*order)
+    ordering = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
+    w = Window.partitionBy(*keys, chunk).orderBy(*ordering)
     frame = w.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     within = df.withColumn("_within", F.last(value, ignorenulls=True).over(frame))
 
     order_key = F.struct(*[F.col(c) for c in order])
+    pick = F.min_by if reverse else F.max_by
     tails = (within.groupBy(*keys, chunk)
-             .agg(F.max_by(value, F.when(value.isNotNull(), order_key)).alias("_tail")))
-    before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+             .agg(pick(value, F.when(value.isNotNull(), order_key)).alias("_tail")))
+    chunk_order = F.col(chunk).desc() if reverse else F.col(chunk).asc()
+    before = Window.partitionBy(*keys).orderBy(chunk_order).rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.select(*keys, chunk, F.last("_tail", ignorenulls=True).over(before).alias("_carry"))
 
     joined = within.join(carry, [*keys, chunk], "left")
