@@ -5,12 +5,16 @@ on *distinct* vectors and expands back to rows:
 
 1. Collapse rows to distinct vectors per group (count, and the k + 1 lowest row ids,
    which are the only rows of a vector that can ever be chosen).
-2. Search vectors in blocks: vectors are hashed into blocks of at most ``block_size``
-   per group, every block meets every block of its group in one ``applyInPandas``
-   task, and NumPy keeps, per query vector, the nearest vectors that together hold at
-   least k rows (all vectors tied at the cut distance are kept).
-3. Merge the block results per query vector, then hand each row the k + 1 nearest
-   candidate rows minus itself, ranked by (distance, neighbour id).
+2. Search vectors in range blocks of about ``block_size`` along the first feature (put
+   the widest first). A first pass inside each block (NumPy in ``applyInPandas``) finds,
+   per query vector, the nearest vectors that together hold at least k rows: its
+   distance is an upper bound on the true cut. A second pass visits only the other
+   blocks whose range on the first feature lies within that bound, and keeps what
+   falls inside it. Nothing is capped: a query whose block cannot supply k rows has an
+   infinite bound and meets every block of its group.
+3. Merge the candidates per query vector (all vectors tied at the cut distance are
+   kept), then hand each row the k + 1 nearest candidate rows minus itself, ranked by
+   (distance, neighbour id).
 
 Distances are compared squared, in feature order, so integer features tie exactly.
 """
@@ -28,37 +32,79 @@ from callgrade.operators.grading import small_lookup
 BLOCK_SIZE = 2048
 
 
-def _vector_kernel(k: int, nfeat: int):
+def _empty_candidates() -> pd.DataFrame:
+    return pd.DataFrame({"grp": pd.Series(dtype="int64"), "q": pd.Series(dtype="int64"),
+                         "w": pd.Series(dtype="int64"), "d2": pd.Series(dtype="float64")})
+
+
+def _squared_distances(xq: np.ndarray, xc: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distances, summed in feature order (the same order SQL would use)."""
+    d2 = np.zeros((len(xq), len(xc)))
+    for j in range(xq.shape[1]):
+        diff = xq[:, j:j + 1] - xc[None, :, j]
+        d2 += diff * diff
+    return d2
+
+
+def _local_kernel(k: int, nfeat: int):
+    """Within one block: per query vector, the nearest other vectors holding at least k rows (ties kept)."""
+    fcols = [f"x{i}" for i in range(nfeat)]
+
     def kernel(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"grp": pd.Series(dtype="int64"), "q": pd.Series(dtype="int64"),
-                              "w": pd.Series(dtype="int64"), "d2": pd.Series(dtype="float64")})
         if left.empty or right.empty:
-            return empty
-        fcols = [f"x{i}" for i in range(nfeat)]
-        xq = left[fcols].to_numpy(dtype="float64")
-        xc = right[[f"r_{c}" for c in fcols]].to_numpy(dtype="float64")
-        qid = left["vid"].to_numpy()
-        cid = right["r_vid"].to_numpy()
+            return _empty_candidates()
+        qid, cid = left["vid"].to_numpy(), right["r_vid"].to_numpy()
         cnt = right["r_cnt"].to_numpy(dtype="int64")
-        d2 = np.zeros((len(xq), len(xc)))
-        for j in range(nfeat):
-            diff = xq[:, j:j + 1] - xc[None, :, j]
-            d2 += diff * diff
+        d2 = _squared_distances(left[fcols].to_numpy("float64"),
+                                right[[f"r_{c}" for c in fcols]].to_numpy("float64"))
         d2[qid[:, None] == cid[None, :]] = np.inf
-        order = np.argsort(d2, axis=1, kind="stable")
-        sd2 = np.take_along_axis(d2, order, axis=1)
-        cum = np.cumsum(cnt[order], axis=1)
-        enough = cum >= k
-        has = enough.any(axis=1)
-        pos = np.where(has, enough.argmax(axis=1), len(xc) - 1)
-        thr = sd2[np.arange(len(xq)), pos]
-        keep = (d2 <= thr[:, None]) & np.isfinite(d2)
-        qi, ci = np.nonzero(keep)
+        # Every vector holds at least one row, so the k nearest vectors always reach k rows:
+        # only they need sorting.
+        m = min(k, len(cid))
+        near = np.argpartition(d2, m - 1, axis=1)[:, :m] if m < len(cid) else np.tile(np.arange(len(cid)), (len(qid), 1))
+        nd2 = np.take_along_axis(d2, near, axis=1)
+        order = np.argsort(nd2, axis=1, kind="stable")
+        sd2 = np.take_along_axis(nd2, order, axis=1)
+        enough = np.cumsum(cnt[np.take_along_axis(near, order, axis=1)], axis=1) >= k
+        pos = np.where(enough.any(axis=1), enough.argmax(axis=1), m - 1)
+        thr = sd2[np.arange(len(qid)), pos]
+        thr = np.where(enough.any(axis=1), thr, np.inf)
+        qi, ci = np.nonzero((d2 <= thr[:, None]) & np.isfinite(d2))
         return pd.DataFrame({"grp": np.full(len(qi), key[0], dtype="int64"), "q": qid[qi].astype("int64"),
                              "w": cid[ci].astype("int64"), "d2": d2[qi, ci]})
     return kernel
 
 
+def _bounded_kernel(nfeat: int):
+    """Across two blocks: every candidate within each query vector's distance bound ``u``."""
+    fcols = [f"x{i}" for i in range(nfeat)]
+
+    def kernel(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return _empty_candidates()
+        qid, cid = left["vid"].to_numpy(), right["r_vid"].to_numpy()
+        d2 = _squared_distances(left[fcols].to_numpy("float64"),
+                                right[[f"r_{c}" for c in fcols]].to_numpy("float64"))
+        bound = left["u"].to_numpy("float64")
+        qi, ci = np.nonzero((d2 <= bound[:, None]) & (qid[:, None] != cid[None, :]))
+        return pd.DataFrame({"grp": np.full(len(qi), key[0], dtype="int64"), "q": qid[qi].astype("int64"),
+                             "w": cid[ci].astype("int64"), "d2": d2[qi, ci]})
+    return kernel
+
+
+CAND_SCHEMA = T.StructType([T.StructField("grp", T.LongType()), T.StructField("q", T.LongType()),
+                            T.StructField("w", T.LongType()), T.StructField("d2", T.DoubleType())])
+QUANTILE_GRID = 256
+
+
+def _cut(cand: DataFrame, counts: DataFrame, k: int) -> DataFrame:
+    """Per query vector: the smallest distance at which candidates hold k rows (infinite if they never do)."""
+    c = cand.join(counts, ["grp", "w"])
+    cum = F.sum("cnt").over(Window.partitionBy("grp", "q").orderBy("d2").rangeBetween(Window.unboundedPreceding, 0))
+    return c.withColumn("_cum", cum).groupBy("grp", "q").agg(
+        F.coalesce(F.min(F.when(F.col("_cum") >= k, F.col("d2"))), F.lit(float("inf"))).alias("u"))
+
+
 def knn(points: DataFrame, features: list[str], k: int, id_col: str = "row_id", by: str | None = None,
         block_size: int = BLOCK_SIZE) -> DataFrame:
     """For each row, its k nearest other rows (of the same ``by`` value when given).
@@ -77,30 +123,47 @@ def knn(points: DataFrame, features: list[str], k: int, id_col: str = "row_id",
            .filter(F.col("_rn") <= k + 1))
     vectors = rows.groupBy(*vkey).agg(F.min("_id").alias("vid"), F.count("*").alias("cnt"))
 
-    per_group = vectors.groupBy("_grp").agg(F.count("*").alias("_nv"))
+    # Range blocks on the first (widest) feature, from approximate quantiles of the distinct vectors.
+    grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
+    per_group = vectors.groupBy("_grp").agg(
+        F.count("*").alias("_nv"), F.percentile_approx("x0", grid, 10_000).alias("_bounds"))
     per_group = small_lookup(per_group.select(
-        "_grp", F.greatest(F.lit(1), F.ceil(F.col("_nv") / block_size)).cast("int").alias("_nb")))
-    blocked = vectors.join(per_group, "_grp").withColumn(
-        "_blk", F.pmod(F.xxhash64("vid"), F.col("_nb")).cast("int"))
-    others = F.sequence(F.lit(0), F.col("_nb") - 1)
-    left = blocked.select(F.col("_grp").alias("grp"), F.col("_blk").alias("qb"), F.explode(others).alias("cb"),
-                          "vid", "cnt", *fx)
-    right = blocked.select(F.col("_grp").alias("r_grp"), F.explode(others).alias("r_qb"),
-                           F.col("_blk").alias("r_cb"), F.col("vid").alias("r_vid"), F.col("cnt").alias("r_cnt"),
-                           *[F.col(c).alias(f"r_{c}") for c in fx])
-    schema = T.StructType([T.StructField("grp", T.LongType()), T.StructField("q", T.LongType()),
-                           T.StructField("w", T.LongType()), T.StructField("d2", T.DoubleType())])
-    cand = (left.groupBy("grp", "qb", "cb").cogroup(right.groupBy("r_grp", "r_qb", "r_cb"))
-            .applyInPandas(_vector_kernel(k, len(fx)), schema))
-
-    # Merge block results: keep vectors up to the distance at which k rows are reached.
+        "_grp", "_bounds",
+        F.least(F.lit(QUANTILE_GRID), F.greatest(F.lit(1), F.ceil(F.col("_nv") / block_size))).cast("int")
+        .alias("_nb")))
+    position = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("x0")))
+    blocked = vectors.join(per_group, "_grp").select(
+        *vkey, "vid", "cnt", F.floor(position * F.col("_nb") / QUANTILE_GRID).cast("int").alias("_blk"))
+    blocked = blocked.persist()
+
+    left = blocked.select(F.col("_grp").alias("grp"), F.col("_blk").alias("blk"), "vid", "cnt", *fx)
+    right = blocked.select(F.col("_grp").alias("r_grp"), F.col("_blk").alias("r_blk"), F.col("vid").alias("r_vid"),
+                           F.col("cnt").alias("r_cnt"), *[F.col(c).alias(f"r_{c}") for c in fx])
+    local = (left.groupBy("grp", "blk").cogroup(right.groupBy("r_grp", "r_blk"))
+             .applyInPandas(_local_kernel(k, len(fx)), CAND_SCHEMA))
     counts = vectors.select(F.col("_grp").alias("grp"), F.col("vid").alias("w"), F.col("cnt"))
-    cand = cand.join(counts, ["grp", "w"])
-    wq = Window.partitionBy("grp", "q").orderBy("d2")
-    cum = F.sum("cnt").over(wq.rangeBetween(Window.unboundedPreceding, 0))
-    cand = cand.withColumn("_cum_incl", cum)
-    cut = cand.groupBy("grp", "q").agg(
-        F.coalesce(F.min(F.when(F.col("_cum_incl") >= k, F.col("d2"))), F.max("d2")).alias("_cut"))
+    bound = _cut(local, counts, k)
+
+    # Which other blocks can hold something within each query's bound: compare x0 ranges.
+    q_bound = blocked.select(F.col("_grp").alias("grp"), F.col("vid").alias("q"), F.col("_blk").alias("blk"), "x0") \
+        .join(bound, ["grp", "q"], "left").withColumn("u", F.coalesce("u", F.lit(float("inf"))))
+    reach = F.sqrt(F.col("u"))
+    need = q_bound.groupBy("grp", "blk").agg(F.min(F.col("x0") - reach).alias("_lo"),
+                                             F.max(F.col("x0") + reach).alias("_hi"))
+    span = blocked.groupBy(F.col("_grp").alias("grp"), F.col("_blk").alias("cblk")).agg(
+        F.min("x0").alias("_cmin"), F.max("x0").alias("_cmax"))
+    pairs = need.join(span, "grp").filter(
+        (F.col("cblk") != F.col("blk")) & (F.col("_cmax") >= F.col("_lo")) & (F.col("_cmin") <= F.col("_hi"))
+    ).select("grp", "blk", "cblk")
+    lq = left.join(q_bound.select("grp", F.col("q").alias("vid"), "u"), ["grp", "vid"]).join(pairs, ["grp", "blk"])
+    rc = right.join(pairs.select(F.col("grp").alias("r_grp"), F.col("blk").alias("r_qblk"),
+                                 F.col("cblk").alias("r_blk")), ["r_grp", "r_blk"])
+    far = (lq.groupBy("grp", "blk", "cblk").cogroup(rc.groupBy("r_grp", "r_qblk", "r_blk"))
+           .applyInPandas(_bounded_kernel(len(fx)), CAND_SCHEMA))
+
+    # Merge: keep vectors up to the distance at which k rows are reached.
+    cand = local.unionByName(far)
+    cut = _cut(cand, counts, k).withColumnRenamed("u", "_cut")
     cand = cand.join(cut, ["grp", "q"]).filter(F.col("d2") <= F.col("_cut")).select("grp", "q", "w", "d2")
 
     own = vectors.select(F.col("_grp").alias("grp"), F.col("vid").alias("q"), F.col("vid").alias("w"),

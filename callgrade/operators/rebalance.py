@@ -97,6 +97,8 @@ def tomek_links(df: DataFrame, features: list[str] = FEATURES, id_col: str = "ro
     """Pairs (a, b), a < b, of differently labelled rows that are each other's nearest neighbour."""
     clean = _no_null(df, features)
     nn = knn(clean, features, 1, id_col=id_col).select(F.col(id_col).alias("_a"), F.col("neighbor_id").alias("_b"))
+    # Both sides of the mutual test read the same edges: compute them once.
+    nn = nn.persist()
     mutual = nn.join(nn.select(F.col("_a").alias("_b"), F.col("_b").alias("_back")), "_b") \
         .filter(F.col("_back") == F.col("_a")).filter(F.col("_a") < F.col("_b"))
     lab = clean.select(F.col(id_col).alias("_id"), F.col(label).alias("_lab"))

@@ -18,10 +18,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "callgrade", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
-    """A session with the settings these jobs assume: UTC, adaptive execution, no UI."""
+                  extra: dict | None = None, driver_memory: str = "12g") -> SparkSession:
+    """A session with the settings these jobs assume: UTC, adaptive execution, no UI.
+
+    ``driver_memory`` matters only in local mode, where the driver runs every task.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
