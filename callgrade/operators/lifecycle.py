@@ -53,13 +53,15 @@ def session_durations(events: DataFrame) -> DataFrame:
 STATUS_RANK = {"waiting": 1, "no_video": 2}
 
 
-def status_changes(events: DataFrame, graded_frames: DataFrame) -> DataFrame:
+def status_changes(events: DataFrame, graded_frames: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every status change: (pcId, status, grade, as_of, priority) from events and graded frames.
 
     Priority breaks ties at equal times: an event beats a grade, 'no_video' beats
     'waiting', and between grades the lower grade wins.
     """
-    ev = distinct_events(events).filter(F.col("kind").isin("call_start", "video_on", "video_off"))
+    # A repeated event yields the same change, so deduplication only trims work.
+    ev = (distinct_events(events) if dedupe else events).filter(F.col("kind").isin("call_start", "video_on",
+                                                                                      "video_off"))
     status = F.when(F.col("kind") == "video_off", F.lit("no_video")).otherwise(F.lit("waiting"))
     from_events = ev.select(
         "pcId", status.alias("status"), F.lit(None).cast("int").alias("grade"), F.col("ts").alias("as_of"),
