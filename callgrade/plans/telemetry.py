@@ -12,7 +12,7 @@ from callgrade.operators import features as FE
 from callgrade.operators import reports as R
 from callgrade.operators import samples as S
 from callgrade.session import work_dir
-from callgrade.sources.tables import FEATURES, STREAM_REPORTS, read_table
+from callgrade.sources.tables import FEATURES, STREAM_REPORTS, read_table, with_fields
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +202,7 @@ def features_by_day(spark: SparkSession, data_dir: str, rerun_days: tuple[str, .
     feats = _features(spark, data_dir)
     write_features_by_day(feats, path)
     write_features_by_day(feats, path, list(rerun_days))
-    stored = spark.read.schema(FEATURES.add("day", "date")).parquet(path)
+    stored = spark.read.schema(with_fields(FEATURES, ("day", "date"))).parquet(path)
     return stored.groupBy(F.col("day").cast("date").alias("day")).agg(F.count("*").alias("rows"))
 
 

@@ -67,6 +67,14 @@ EXTENDED_FEATURES = [
 ]
 
 
+def with_fields(schema: T.StructType, *fields: tuple[str, str]) -> T.StructType:
+    """A copy of ``schema`` with extra nullable fields (``StructType.add`` would change the original)."""
+    simple = {"date": T.DateType(), "string": T.StringType(), "long": T.LongType(), "int": T.IntegerType(),
+              "double": T.DoubleType(), "timestamp": T.TimestampType(), "boolean": T.BooleanType()}
+    extra = [T.StructField(n, simple[t], True) for n, t in fields]
+    return T.StructType(list(schema.fields) + extra)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
