@@ -298,3 +298,8 @@ PREVIEW_FIRST_ROWS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY ts, row_id) AS INTEGER) AS rank, * FROM (
   SELECT * FROM (""" + EXTRACT_SENDER_FEATURES_SQL + """) f ORDER BY ts, row_id LIMIT 20)
 """
+
+
+def hourly_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports (copies once) and distinct streams per UTC hour and report type."""
+    return R.hourly_report_counts(_reports(spark, data_dir))
