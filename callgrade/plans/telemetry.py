@@ -303,3 +303,111 @@ SELECT CAST(row_number() OVER (ORDER BY ts, row_id) AS INTEGER) AS rank, * FROM
 def hourly_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports (copies once) and distinct streams per UTC hour and report type."""
     return R.hourly_report_counts(_reports(spark, data_dir))
+
+
+# Reference SQL for counter restarts among samples.
+COUNTER_RESETS_SQL = """
+WITH vs AS (
+  SELECT * FROM stream_reports WHERE reportType = 'sender' AND lower(trim(mediaType)) = 'video'
+), dedup AS (
+  SELECT * FROM vs QUALIFY row_number() OVER (PARTITION BY pcId, ssrc, ts ORDER BY row_id) = 1
+), s AS (
+  SELECT *, row_number() OVER o AS rn, lag(packetsLost) OVER o AS p1, lag(googNacksReceived) OVER o AS p2,
+         lag(googPlisReceived) OVER o AS p3
+  FROM dedup WHERE googRtt IS NOT NULL AND googRtt <> 0
+  WINDOW o AS (PARTITION BY pcId, ssrc ORDER BY ts, row_id)
+)
+SELECT row_id, pcId, ssrc, ts, 'packetsLost' AS counter, p1 AS previous, packetsLost AS value FROM s
+  WHERE rn > 1 AND packetsLost < p1
+UNION ALL SELECT row_id, pcId, ssrc, ts, 'googNacksReceived', p2, googNacksReceived FROM s
+  WHERE rn > 1 AND googNacksReceived < p2
+UNION ALL SELECT row_id, pcId, ssrc, ts, 'googPlisReceived', p3, googPlisReceived FROM s
+  WHERE rn > 1 AND googPlisReceived < p3
+"""
+
+# Reference SQL for the eight-feature form.
+EXTENDED_FEATURES_SQL = """
+WITH vs AS (
+  SELECT * FROM stream_reports WHERE reportType = 'sender' AND lower(trim(mediaType)) = 'video'
+), dedup AS (
+  SELECT * FROM vs QUALIFY row_number() OVER (PARTITION BY pcId, ssrc, ts ORDER BY row_id) = 1
+), l AS (
+  SELECT *, lag(googAdaptationChanges, 1, 0) OVER o AS pa, lag(googFirsReceived, 1, 0) OVER o AS pf,
+         lag(packetsLost, 1, 0) OVER o AS p1, lag(googNacksReceived, 1, 0) OVER o AS p2,
+         lag(googPlisReceived, 1, 0) OVER o AS p3
+  FROM dedup WHERE googRtt IS NOT NULL AND googRtt <> 0
+  WINDOW o AS (PARTITION BY pcId, ssrc ORDER BY ts, row_id)
+)
+SELECT row_id, ts, pcId, ssrc, googRtt,
+  CASE WHEN googAdaptationChanges < pa THEN googAdaptationChanges ELSE googAdaptationChanges - pa END,
+  googAvgEncodeMs, googEncodeUsagePercent,
+  CASE WHEN googFirsReceived < pf THEN googFirsReceived ELSE googFirsReceived - pf END,
+  CASE WHEN packetsLost < p1 THEN packetsLost ELSE packetsLost - p1 END,
+  CASE WHEN googNacksReceived < p2 THEN googNacksReceived ELSE googNacksReceived - p2 END,
+  CASE WHEN googPlisReceived < p3 THEN googPlisReceived ELSE googPlisReceived - p3 END,
+  googFrameRateInput, googFrameRateSent, googCodecName
+FROM l
+"""
+
+# Reference SQL for impairment shares per codec.
+CODEC_IMPAIRMENT_RATES_SQL = "SELECT googCodecName AS codec, count(*) AS samples, " \
+    "count(*) FILTER (WHERE coalesce(PL <> 0, false) OR coalesce(Nacks <> 0, false) OR coalesce(Plis <> 0, false))" \
+    " AS impaired, impaired / samples AS share FROM (" + EXTENDED_FEATURES_SQL.replace(
+        "CASE WHEN packetsLost < p1 THEN packetsLost ELSE packetsLost - p1 END,",
+        "CASE WHEN packetsLost < p1 THEN packetsLost ELSE packetsLost - p1 END AS PL,").replace(
+        "CASE WHEN googNacksReceived < p2 THEN googNacksReceived ELSE googNacksReceived - p2 END,",
+        "CASE WHEN googNacksReceived < p2 THEN googNacksReceived ELSE googNacksReceived - p2 END AS Nacks,").replace(
+        "CASE WHEN googPlisReceived < p3 THEN googPlisReceived ELSE googPlisReceived - p3 END,",
+        "CASE WHEN googPlisReceived < p3 THEN googPlisReceived ELSE googPlisReceived - p3 END AS Plis,") \
+    + ") f GROUP BY googCodecName"
+
+# Reference SQL for the stream inventory.
+STREAM_INVENTORY_SQL = """
+WITH d AS (
+  SELECT * FROM stream_reports QUALIFY row_number() OVER (PARTITION BY pcId, ssrc, ts ORDER BY row_id) = 1
+), g AS (
+  SELECT *, lag(ts) OVER (PARTITION BY pcId, ssrc ORDER BY ts, row_id) AS prev_ts FROM d
+), m AS (
+  SELECT pcId, ssrc, lower(trim(mediaType)) AS media, count(*) AS n FROM d GROUP BY ALL
+), r AS (
+  SELECT pcId, ssrc, reportType, count(*) AS n FROM d GROUP BY ALL
+)
+SELECT g.pcId, g.ssrc,
+  (SELECT media FROM m WHERE m.pcId = g.pcId AND m.ssrc = g.ssrc ORDER BY n DESC, media LIMIT 1) AS media,
+  (SELECT reportType FROM r WHERE r.pcId = g.pcId AND r.ssrc = g.ssrc ORDER BY n DESC, reportType LIMIT 1),
+  min(ts), max(ts), count(*),
+  count(*) FILTER (WHERE epoch_us(ts) - epoch_us(prev_ts) > 2000000),
+  count(*) FILTER (WHERE NOT videoOn)
+FROM g GROUP BY g.pcId, g.ssrc
+"""
+
+# Reference SQL for impairment episodes over the impaired feature rows.
+IMPAIRMENT_EPISODES_SQL = """
+WITH f AS (""" + IMPAIRED_SAMPLES_SQL + """
+), e AS (
+  SELECT *, CASE WHEN lag(ts) OVER o IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER o) >= 5000000
+            THEN 1 ELSE 0 END AS new_ep
+  FROM f WINDOW o AS (PARTITION BY pcId, ssrc ORDER BY ts, row_id)
+), n AS (
+  SELECT *, sum(new_ep) OVER (PARTITION BY pcId, ssrc ORDER BY ts, row_id ROWS UNBOUNDED PRECEDING) AS ep FROM e
+)
+SELECT pcId, ssrc, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS samples,
+       CAST(coalesce(sum(PL), 0) AS BIGINT), CAST(coalesce(sum(Nacks), 0) AS BIGINT),
+       CAST(coalesce(sum(Plis), 0) AS BIGINT)
+FROM n GROUP BY pcId, ssrc, ep
+"""
+
+# Reference SQL for the dirt profile.
+DATA_QUALITY_PROFILE_SQL = """
+SELECT 'rows' AS metric, count(*) AS value FROM stream_reports
+UNION ALL SELECT 'redeliveries', count(*) - (SELECT count(*) FROM (SELECT DISTINCT pcId, ssrc, ts FROM stream_reports))
+  FROM stream_reports
+UNION ALL SELECT 'late_rows', count(*) FILTER (WHERE epoch_us(ingest_ts) - epoch_us(ts) > 60000000) FROM stream_reports
+UNION ALL SELECT 'sender_rtt_zero', count(*) FILTER (WHERE reportType = 'sender' AND googRtt = 0) FROM stream_reports
+UNION ALL SELECT 'sender_rtt_null', count(*) FILTER (WHERE reportType = 'sender' AND googRtt IS NULL)
+  FROM stream_reports
+UNION ALL SELECT 'media_type_not_lower', count(*) FILTER (WHERE mediaType NOT IN ('video', 'audio'))
+  FROM stream_reports
+UNION ALL SELECT 'negative_packets_lost', count(*) FILTER (WHERE packetsLost < 0) FROM stream_reports
+UNION ALL SELECT 'null_packets_lost', count(*) FILTER (WHERE packetsLost IS NULL) FROM stream_reports
+UNION ALL SELECT 'counter_restarts', count(*) FROM (""" + COUNTER_RESETS_SQL + ")"
