@@ -45,8 +45,13 @@ def connection_samples(snapshots: DataFrame, low: int = 0, high: int = 30_000) -
     return parsed.filter((F.col("rtt") > low) & (F.col("rtt") < high))
 
 
-def connection_throughput(snapshots: DataFrame, low: int = 0, high: int = 30_000) -> DataFrame:
-    """Per session: RTT, received bitrate since the previous accepted sample, and a running sample count."""
+def connection_throughput(snapshots: DataFrame, low: int = 0, high: int = 30_000,
+                          interval_s: float | None = None) -> DataFrame:
+    """Per session: RTT, received bitrate since the previous accepted sample, and a running sample count.
+
+    The bitrate divides by the seconds elapsed between the two samples; ``interval_s``
+    replaces that with a fixed polling interval (0.5 reproduces a half-second poller).
+    """
     s = connection_samples(snapshots, low, high).withColumn(CHUNK, hour_index("client_ts"))
     s = carried_last(s, ["pcId"], SNAP_ORDER, CHUNK, F.struct("client_ts", "bytes"), "_prev")
     # The running count: rank inside the hour plus the accepted samples of earlier hours.
@@ -57,7 +62,7 @@ def connection_throughput(snapshots: DataFrame, low: int = 0, high: int = 30_000
         F.coalesce(F.sum("_n").over(Window.partitionBy("pcId").orderBy(CHUNK)
                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
     s = s.withColumn("_rank", in_chunk).join(earlier, ["pcId", CHUNK], "left")
-    elapsed = seconds_between("client_ts", F.col("_prev.client_ts"))
+    elapsed = seconds_between("client_ts", F.col("_prev.client_ts")) if interval_s is None else F.lit(interval_s)
     bitrate = F.try_divide(reset_delta("bytes", F.col("_prev.bytes")).cast("double"), elapsed)
     return s.select(
         "pcId", "snap_id", "client_ts", "rtt",
