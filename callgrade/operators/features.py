@@ -78,7 +78,13 @@ def sender_timeline(reports: DataFrame, counters: list[str], require_video_on: b
     dedup = dedup.withColumn("is_sample", sample)
 
     values = F.struct(*[F.col(c).alias(c) for c in counters])
-    dedup = carried_last(dedup, STREAM, ORDER, CHUNK, F.when(F.col("is_sample"), values), "_prev")
+    # The last sample of each (stream, hour), from the scanned rows with a map-side partial
+    # aggregate: among copies of the last report the lowest row_id wins, as in deduplication.
+    raw_sample = F.when(sample, values)
+    last_key = F.struct(F.col("ts"), F.negative(F.col("row_id")).alias("neg_row_id"))
+    tails = vs.groupBy(*STREAM, CHUNK).agg(
+        F.max_by(raw_sample, F.when(raw_sample.isNotNull(), last_key)).alias("_tail"))
+    dedup = carried_last(dedup, STREAM, ORDER, CHUNK, F.when(F.col("is_sample"), values), "_prev", tails=tails)
     prev = F.col("_prev")
     return dedup.select(
         *[F.col(c) for c in needed], CHUNK, "is_sample",

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 
 def carried_last(df: DataFrame, keys: list[str], order: list[str], chunk: str, value: Column, out: str,
-                 include_current: bool = False, reverse: bool = False) -> DataFrame:
+                 include_current: bool = False, reverse: bool = False, tails: DataFrame | None = None
+                 ) -> DataFrame:
     """Add ``out``: the last non-null ``value`` among the key's earlier rows (or up to this row).
 
     Rows are ordered by ``order`` inside ``chunk``, and chunks must increase with ``order``.
@@ -24,13 +25,17 @@ def carried_last(df: DataFrame, keys: list[str], order: list[str], chunk: str, v
     frame = w.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     within = df.withColumn("_within", F.last(value, ignorenulls=True).over(frame))
 
-    order_key = F.struct(*[F.col(c) for c in order])
-    pick = F.min_by if reverse else F.max_by
-    tails = (within.groupBy(*keys, chunk)
-             .agg(pick(value, F.when(value.isNotNull(), order_key)).alias("_tail")))
+    if tails is None:
+        order_key = F.struct(*[F.col(c) for c in order])
+        pick = F.min_by if reverse else F.max_by
+        tails = (within.groupBy(*keys, chunk)
+                 .agg(pick(value, F.when(value.isNotNull(), order_key)).alias("_tail")))
     chunk_order = F.col(chunk).desc() if reverse else F.col(chunk).asc()
     before = Window.partitionBy(*keys).orderBy(chunk_order).rowsBetween(Window.unboundedPreceding, -1)
-    carry = tails.select(*keys, chunk, F.last("_tail", ignorenulls=True).over(before).alias("_carry"))
+    carry = tails.select(F.struct(*keys, chunk).alias("_ck"),
+                         F.last("_tail", ignorenulls=True).over(before).alias("_carry"))
 
-    joined = within.join(carry, [*keys, chunk], "left")
-    return joined.withColumn(out, F.coalesce(F.col("_within"), F.col("_carry"))).drop("_within", "_carry")
+    # Joining on one struct key (never null) keeps Spark from inferring not-null filters on
+    # the key columns; both branches then share one plan and the shuffle of the rows is reused.
+    joined = within.withColumn("_ck", F.struct(*keys, chunk)).join(carry, "_ck", "left")
+    return joined.withColumn(out, F.coalesce(F.col("_within"), F.col("_carry"))).drop("_within", "_carry", "_ck")
