@@ -13,7 +13,7 @@ from callgrade.operators import models as M
 from callgrade.operators import parsing as PA
 from callgrade.operators.neighbors import knn
 from callgrade.operators.rebalance import interpolate_rows, pick_neighbors
-from callgrade.session import work_dir
+from callgrade.session import ensure_checkpoint_dir, work_dir
 from callgrade.sources.sinks import delimited_sink, json_scan, json_sink, training_set_sink, vector_json_roundtrip
 from callgrade.sources.tables import LABELLED_SAMPLES, read_table
 
@@ -81,6 +81,7 @@ def export_point_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def smote_minority_lines(spark: SparkSession, data_dir: str, fraction: float = 0.5, k: int = 5, seed: int = 7,
                          keep_label: float = 1.0) -> DataFrame:
     """Every input line plus one synthetic minority line per sampled minority row, written as text."""
+    ensure_checkpoint_dir(spark)
     lines = read_table(spark, data_dir, "point_lines")
     # Lines carry no id; their position in the scan (stable for a given input) serves as one.
     with_id = lines.withColumn("_lid", F.monotonically_increasing_id())

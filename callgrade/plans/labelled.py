@@ -14,7 +14,7 @@ from callgrade.operators import rebalance as RB
 from callgrade.operators import samples as S
 from callgrade.operators import sampling as SA
 from callgrade.operators.neighbors import knn
-from callgrade.session import work_dir
+from callgrade.session import ensure_checkpoint_dir, work_dir
 from callgrade.sources.sinks import training_set_sink
 from callgrade.sources.tables import LABELLED_SAMPLES, read_table
 
@@ -86,6 +86,7 @@ def smote_to_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _enlarged(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     clean = M.no_null(_labelled(spark, data_dir), FEATURES)
     return RB.smote_to_targets(clean, point_id="_point")
 
@@ -139,6 +140,7 @@ def rebalance(labelled: DataFrame, over: dict[int, int] = RB.OVERSAMPLE_TARGETS,
               under: dict[int, int] = RB.UNDERSAMPLE_TARGETS, k: int = 5, seed: int = 42,
               under_seed: int = 513, log_counts: bool = True) -> DataFrame:
     """SMOTE to targets, remove Tomek links, undersample; returns (googRtt, PL, Nacks, Plis, label) rows."""
+    ensure_checkpoint_dir(labelled.sparkSession)
     clean = M.no_null(labelled, FEATURES)
     if log_counts:
         log.info("class counts before rebalancing: %s", class_counts(clean))
