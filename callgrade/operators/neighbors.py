@@ -46,32 +46,51 @@ def _squared_distances(xq: np.ndarray, xc: np.ndarray) -> np.ndarray:
     return d2
 
 
+QUERY_CHUNK = 1024
+
+
+def _chunks(n: int):
+    for start in range(0, n, QUERY_CHUNK):
+        yield slice(start, min(n, start + QUERY_CHUNK))
+
+
 def _local_kernel(k: int, nfeat: int):
-    """Within one block: per query vector, the nearest other vectors holding at least k rows (ties kept)."""
+    """Within one block: per query vector, the nearest other vectors holding at least k rows (ties kept).
+
+    Queries are processed in chunks, so memory grows with the block, not its square.
+    """
     fcols = [f"x{i}" for i in range(nfeat)]
 
     def kernel(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return _empty_candidates()
-        qid, cid = left["vid"].to_numpy(), right["r_vid"].to_numpy()
+        qid_all, cid = left["vid"].to_numpy(), right["r_vid"].to_numpy()
         cnt = right["r_cnt"].to_numpy(dtype="int64")
-        d2 = _squared_distances(left[fcols].to_numpy("float64"),
-                                right[[f"r_{c}" for c in fcols]].to_numpy("float64"))
-        d2[qid[:, None] == cid[None, :]] = np.inf
-        # Every vector holds at least one row, so the k nearest vectors always reach k rows:
-        # only they need sorting.
-        m = min(k, len(cid))
-        near = np.argpartition(d2, m - 1, axis=1)[:, :m] if m < len(cid) else np.tile(np.arange(len(cid)), (len(qid), 1))
-        nd2 = np.take_along_axis(d2, near, axis=1)
-        order = np.argsort(nd2, axis=1, kind="stable")
-        sd2 = np.take_along_axis(nd2, order, axis=1)
-        enough = np.cumsum(cnt[np.take_along_axis(near, order, axis=1)], axis=1) >= k
-        pos = np.where(enough.any(axis=1), enough.argmax(axis=1), m - 1)
-        thr = sd2[np.arange(len(qid)), pos]
-        thr = np.where(enough.any(axis=1), thr, np.inf)
-        qi, ci = np.nonzero((d2 <= thr[:, None]) & np.isfinite(d2))
-        return pd.DataFrame({"grp": np.full(len(qi), key[0], dtype="int64"), "q": qid[qi].astype("int64"),
-                             "w": cid[ci].astype("int64"), "d2": d2[qi, ci]})
+        xq_all = left[fcols].to_numpy("float64")
+        xc = right[[f"r_{c}" for c in fcols]].to_numpy("float64")
+        parts = []
+        for sl in _chunks(len(qid_all)):
+            qid = qid_all[sl]
+            d2 = _squared_distances(xq_all[sl], xc)
+            d2[qid[:, None] == cid[None, :]] = np.inf
+            # Every vector holds at least one row, so the k nearest vectors always reach k rows:
+            # only they need sorting.
+            m = min(k, len(cid))
+            if m < len(cid):
+                near = np.argpartition(d2, m - 1, axis=1)[:, :m]
+            else:
+                near = np.tile(np.arange(len(cid)), (len(qid), 1))
+            nd2 = np.take_along_axis(d2, near, axis=1)
+            order = np.argsort(nd2, axis=1, kind="stable")
+            sd2 = np.take_along_axis(nd2, order, axis=1)
+            enough = np.cumsum(cnt[np.take_along_axis(near, order, axis=1)], axis=1) >= k
+            pos = np.where(enough.any(axis=1), enough.argmax(axis=1), m - 1)
+            thr = np.where(enough.any(axis=1), sd2[np.arange(len(qid)), pos], np.inf)
+            qi, ci = np.nonzero((d2 <= thr[:, None]) & np.isfinite(d2))
+            parts.append(pd.DataFrame({"grp": np.full(len(qi), key[0], dtype="int64"),
+                                       "q": qid[qi].astype("int64"), "w": cid[ci].astype("int64"),
+                                       "d2": d2[qi, ci]}))
+        return pd.concat(parts, ignore_index=True)
     return kernel
 
 
@@ -82,19 +101,25 @@ def _bounded_kernel(nfeat: int):
     def kernel(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return _empty_candidates()
-        qid, cid = left["vid"].to_numpy(), right["r_vid"].to_numpy()
-        d2 = _squared_distances(left[fcols].to_numpy("float64"),
-                                right[[f"r_{c}" for c in fcols]].to_numpy("float64"))
-        bound = left["u"].to_numpy("float64")
-        qi, ci = np.nonzero((d2 <= bound[:, None]) & (qid[:, None] != cid[None, :]))
-        return pd.DataFrame({"grp": np.full(len(qi), key[0], dtype="int64"), "q": qid[qi].astype("int64"),
-                             "w": cid[ci].astype("int64"), "d2": d2[qi, ci]})
+        qid_all, cid = left["vid"].to_numpy(), right["r_vid"].to_numpy()
+        xq_all = left[fcols].to_numpy("float64")
+        xc = right[[f"r_{c}" for c in fcols]].to_numpy("float64")
+        bound_all = left["u"].to_numpy("float64")
+        parts = []
+        for sl in _chunks(len(qid_all)):
+            qid = qid_all[sl]
+            d2 = _squared_distances(xq_all[sl], xc)
+            qi, ci = np.nonzero((d2 <= bound_all[sl][:, None]) & (qid[:, None] != cid[None, :]))
+            parts.append(pd.DataFrame({"grp": np.full(len(qi), key[0], dtype="int64"),
+                                       "q": qid[qi].astype("int64"), "w": cid[ci].astype("int64"),
+                                       "d2": d2[qi, ci]}))
+        return pd.concat(parts, ignore_index=True)
     return kernel
 
 
 CAND_SCHEMA = T.StructType([T.StructField("grp", T.LongType()), T.StructField("q", T.LongType()),
                             T.StructField("w", T.LongType()), T.StructField("d2", T.DoubleType())])
-QUANTILE_GRID = 256
+QUANTILE_GRID = 1024
 
 
 def _cut(cand: DataFrame, counts: DataFrame, k: int) -> DataFrame:
