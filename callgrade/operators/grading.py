@@ -122,12 +122,23 @@ def grade_call_windows(reports: DataFrame, label_grades: DataFrame, grade_advice
 
 
 def window_grade_votes(reports: DataFrame, label_grades: DataFrame) -> DataFrame:
-    """Per graded window and grade, the votes of samples not predicted good."""
+    """Per graded window and grade, the votes of samples not predicted good.
+
+    One aggregation per (stream, window) yields the gate, the sample count and the bad
+    samples' grades (a 10-second window holds a handful of polls); counting those grades
+    afterwards groups by a superset of the same keys, so nothing is shuffled again.
+    """
     rows = window_rows(graded_timeline(reports), label_grades)
-    graded = grade_windows(rows).select("pcId", "ssrc", "window_start")
-    votes = window_votes(rows)
-    return votes.join(graded, ["pcId", "ssrc", "window_start"], "left_semi") \
-        .select("pcId", "ssrc", "window_start", "grade", "votes")
+    agg = rows.groupBy("pcId", "ssrc", CHUNK, "window").agg(
+        F.max_by(F.col("videoOn"), F.struct(*[F.col(c) for c in ORDER])).alias("_video_at_close"),
+        F.count_if(F.col("scored")).alias("samples"),
+        F.collect_list(F.when(F.col("bad"), F.col("grade"))).alias("_bad_grades"),
+    )
+    kept = agg.filter(F.coalesce(F.col("_video_at_close"), F.lit(False)) & (F.col("samples") > 0))
+    votes = kept.select("pcId", "ssrc", CHUNK, "window", F.explode("_bad_grades").alias("grade")) \
+        .groupBy("pcId", "ssrc", CHUNK, "window", "grade").agg(F.count("*").alias("votes"))
+    return votes.select("pcId", "ssrc", F.col("window.start").alias("window_start"), F.col("grade").cast("int"),
+                        "votes")
 
 
 def vote_grade(bad_grades: Column, bad_count: Column, best: int = 6, min_bad: int = MIN_BAD) -> Column:

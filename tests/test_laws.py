@@ -119,3 +119,19 @@ def test_principal_components_are_orthonormal(spark, sf001):
     pcs = M.project(z, EXTENDED_FEATURES, vecs)
     var = pcs.agg(*[F.var_samp(f"pc{i}") for i in (1, 2, 3)]).first()
     assert np.allclose(list(var), vals, rtol=1e-6)
+
+
+def test_votes_agree_with_grades(spark, odd):
+    from callgrade.plans import grading
+
+    graded = {(r.pcId, r.ssrc, r.window_start): r for r in grading.grade_call_windows(spark, odd).collect()}
+    votes = {}
+    for r in grading.window_grade_votes(spark, odd).collect():
+        votes.setdefault((r.pcId, r.ssrc, r.window_start), {})[r.grade] = r.votes
+    assert set(votes) <= set(graded)
+    for key, g in graded.items():
+        v = votes.get(key, {})
+        assert sum(v.values()) <= g.bad_samples
+        if g.bad_samples >= 2 and v:
+            top = max(v.values())
+            assert g.grade == min(k for k, n in v.items() if n == top)
