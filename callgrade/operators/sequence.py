@@ -28,7 +28,9 @@ def carried_last(df: DataFrame, keys: list[str], order: list[str], chunk: str, v
     if tails is None:
         order_key = F.struct(*[F.col(c) for c in order])
         pick = F.min_by if reverse else F.max_by
-        tails = (within.groupBy(*keys, chunk)
+        # From the input rows, not the windowed ones: the aggregate then runs partially in each
+        # task before its (small) shuffle instead of reusing nothing of the window's shuffle.
+        tails = (df.groupBy(*keys, chunk)
                  .agg(pick(value, F.when(value.isNotNull(), order_key)).alias("_tail")))
     chunk_order = F.col(chunk).desc() if reverse else F.col(chunk).asc()
     before = Window.partitionBy(*keys).orderBy(chunk_order).rowsBetween(Window.unboundedPreceding, -1)
