@@ -119,7 +119,7 @@ def _bounded_kernel(nfeat: int):
 
 CAND_SCHEMA = T.StructType([T.StructField("grp", T.LongType()), T.StructField("q", T.LongType()),
                             T.StructField("w", T.LongType()), T.StructField("d2", T.DoubleType())])
-QUANTILE_GRID = 1024
+QUANTILE_GRID = 256
 
 
 def _cut(cand: DataFrame, counts: DataFrame, k: int) -> DataFrame:
