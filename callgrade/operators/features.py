@@ -46,11 +46,11 @@ def valid_rtt(rtt: str = "googRtt") -> Column:
 def dedupe_reports(df: DataFrame, keys: tuple[str, ...] = ("pcId", "ssrc", "ts"), order: str = "row_id") -> DataFrame:
     """One row per report: among rows sharing keys, the one with the lowest row_id.
 
-    An aggregation (partial on the map side) rather than a sort of every copy.
+    ``row_number() = 1`` lets Spark keep only the first copy per key in each task before
+    the shuffle; a key holds only the copies of one report, so no partition runs hot.
     """
-    others = [c for c in df.columns if c not in keys]
-    picked = F.min_by(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_kept")
-    return df.groupBy(*keys).agg(picked).select(*keys, "_kept.*").select(*df.columns)
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return df.withColumn("_copy", first).filter(F.col("_copy") == 1).drop("_copy")
 
 
 def sender_timeline(reports: DataFrame, counters: list[str], require_video_on: bool = False,

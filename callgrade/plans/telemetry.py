@@ -411,3 +411,14 @@ UNION ALL SELECT 'media_type_not_lower', count(*) FILTER (WHERE mediaType NOT IN
 UNION ALL SELECT 'negative_packets_lost', count(*) FILTER (WHERE packetsLost < 0) FROM stream_reports
 UNION ALL SELECT 'null_packets_lost', count(*) FILTER (WHERE packetsLost IS NULL) FROM stream_reports
 UNION ALL SELECT 'counter_restarts', count(*) FROM (""" + COUNTER_RESETS_SQL + ")"
+
+# Reference SQL for the clean reports table: valid rows, mediaType normalized, one row per report.
+INGEST_STREAM_REPORTS_SQL = """
+SELECT row_id, ts, ingest_ts, pcId, ssrc, lower(trim(mediaType)) AS mediaType, reportType, googRtt, packetsLost,
+       googNacksReceived, googPlisReceived, googFirsReceived, googAdaptationChanges, googAvgEncodeMs,
+       googEncodeUsagePercent, googFrameRateInput, googFrameRateSent, googCodecName, bytesSent, bytesReceived, videoOn
+FROM stream_reports
+WHERE lower(trim(mediaType)) IN ('video', 'audio') AND reportType IN ('sender', 'receiver')
+  AND ssrc BETWEEN 0 AND 4294967295 AND (googRtt IS NULL OR googRtt >= 0)
+QUALIFY row_number() OVER (PARTITION BY pcId, ssrc, ts ORDER BY row_id) = 1
+"""
