@@ -103,3 +103,16 @@ def smote_minority_lines(spark: SparkSession, data_dir: str, fraction: float = 0
 
 __all__ = ["labelled_json_roundtrip", "labelled_json_reads", "export_training_set", "vector_json_roundtrip_query",
            "parse_point_lines", "export_point_lines", "smote_minority_lines", "point_line_rejections"]
+
+# Reference SQL for the accepted minority points.
+PARSE_POINT_LINES_SQL = r"""
+WITH t AS (SELECT string_split(value, ',') AS tok FROM point_lines),
+v AS (
+  SELECT tok, list_transform(tok[1:5], lambda x: CASE
+      WHEN regexp_full_match(trim(x, E' \t\n\r'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+      THEN TRY_CAST(trim(x, E' \t\n\r') AS DOUBLE) END) AS d
+  FROM t WHERE len(tok) >= 5
+)
+SELECT d[1] AS label, d[2] AS f1, d[3] AS f2, d[4] AS f3, d[5] AS f4 FROM v
+WHERE len(list_filter(d, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0 AND d[1] = 1.0
+"""

@@ -109,3 +109,36 @@ LEFT JOIN (SELECT grade, advice FROM grade_advice WHERE scale = 7 AND grade IS N
   ON a.grade = CASE WHEN c.bad_samples < 2 THEN 6 ELSE v.grade END
 WHERE gate.videoOn
 """
+
+
+_GRADED_SAMPLES_CTE = GRADE_CALL_WINDOWS_SQL.split("), counts AS (")[0].replace(
+    "SELECT pcId, ssrc, window_start, googRtt,", "SELECT pcId, ssrc, window_start, ts, row_id, googRtt,")
+
+# Reference SQL for the bad-sample votes of every graded window.
+WINDOW_GRADE_VOTES_SQL = _GRADED_SAMPLES_CTE + """), graded AS (""" + GRADE_CALL_WINDOWS_SQL + """)
+SELECT g.pcId, g.ssrc, g.window_start, g.grade, count(*) AS votes
+FROM g JOIN graded USING (pcId, ssrc, window_start)
+WHERE g.label <> 3 AND g.grade IS NOT NULL
+GROUP BY g.pcId, g.ssrc, g.window_start, g.grade
+"""
+
+# Reference SQL for the hourly distribution of window grades.
+HOURLY_GRADE_DISTRIBUTION_SQL = """
+SELECT to_timestamp(floor(epoch_us(window_start) / 3600000000) * 3600) AS hour, grade, count(*) AS windows,
+       count(DISTINCT (pcId, ssrc)) AS streams
+FROM (""" + GRADE_CALL_WINDOWS_SQL + """) GROUP BY 1, 2
+"""
+
+# Reference SQL for column-major frames of each gated window's complete samples.
+FRAME_ENCODE_SQL = _GRADED_SAMPLES_CTE + """), complete AS (
+  SELECT * FROM g WHERE PL IS NOT NULL AND Nacks IS NOT NULL AND Plis IS NOT NULL
+)
+SELECT c.pcId, c.ssrc, c.window_start, count(*) AS samples,
+       string_agg(CAST(googRtt AS VARCHAR), ',' ORDER BY ts, row_id) || ',' ||
+       string_agg(CAST(PL AS VARCHAR), ',' ORDER BY ts, row_id) || ',' ||
+       string_agg(CAST(Nacks AS VARCHAR), ',' ORDER BY ts, row_id) || ',' ||
+       string_agg(CAST(Plis AS VARCHAR), ',' ORDER BY ts, row_id) AS payload
+FROM complete c JOIN gate USING (pcId, ssrc, window_start)
+WHERE gate.videoOn
+GROUP BY c.pcId, c.ssrc, c.window_start
+"""

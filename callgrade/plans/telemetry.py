@@ -422,3 +422,11 @@ WHERE lower(trim(mediaType)) IN ('video', 'audio') AND reportType IN ('sender',
   AND ssrc BETWEEN 0 AND 4294967295 AND (googRtt IS NULL OR googRtt >= 0)
 QUALIFY row_number() OVER (PARTITION BY pcId, ssrc, ts ORDER BY row_id) = 1
 """
+
+# Reference SQL for reports and streams per UTC hour and report type.
+HOURLY_REPORT_COUNTS_SQL = """
+SELECT to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600) AS hour, reportType,
+       count(*) AS reports, count(DISTINCT (pcId, ssrc)) AS streams
+FROM (SELECT DISTINCT ON (pcId, ssrc, ts) * FROM stream_reports ORDER BY pcId, ssrc, ts, row_id)
+GROUP BY 1, 2
+"""
