@@ -58,10 +58,13 @@ def video_sender_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.video_sender_filter(_reports(spark, data_dir)).select(*cols)
 
 
-def reports_in_time_range(spark: SparkSession, data_dir: str, start: str = "2026-03-08 00:00:00",
-                          end: str = "2026-03-09 00:00:00", start_inclusive: bool = True,
+def reports_in_time_range(spark: SparkSession, data_dir: str, start: str = "2026-03-08T00:00:00Z",
+                          end: str = "2026-03-09T00:00:00Z", start_inclusive: bool = True,
                           end_inclusive: bool = False) -> DataFrame:
-    """Reports whose ts lies in a range (one UTC day by default; start inclusive, end exclusive)."""
+    """Reports whose ts lies in a range (one UTC day by default; start inclusive, end exclusive).
+
+    Bounds given as text carry their zone ('Z' for UTC), so the session time zone plays no part.
+    """
     reports = _reports(spark, data_dir).select("row_id", "ts", "pcId")
     return R.time_range_filter(reports, start, end, start_inclusive, end_inclusive)
 
