@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text is worked through in pieces of about this many bytes, whatever the batch size.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES, CHUNK_ROWS = 1 << 20, 1 << 13
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -24,7 +24,7 @@ _LOWER[65:91] += 32
 
 _rng = np.random.Generator(np.random.PCG64(20240501))
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_STEP = _rng.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+STEP = _rng.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -56,12 +56,12 @@ class Words:
 
 
 def slices(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ``limit`` bytes of text; a longer text gets a range of its own."""
+    """Row ranges of at most ``limit`` bytes of text and CHUNK_ROWS rows; a longer text gets a range of its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < len(ends):
         before = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, before + limit, "right")))
+        to = max(at + 1, min(at + CHUNK_ROWS, int(np.searchsorted(ends, before + limit, "right"))))
         yield at, to
         at = to
 
@@ -104,7 +104,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     total = np.zeros(n, np.uint64)
     for j in range(size):
-        total += words.hash[j : j + n] * _STEP[j]
+        total += words.hash[j : j + n] * STEP[j]
     at = np.flatnonzero(words.row[:n] == words.row[size - 1 :])
     return mix(total[at]), at
 
