@@ -15,15 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callgrade.llm.filters import key_filter, listed, may_be_in
 from callgrade.llm.frames import documents, stored
 from callgrade.llm.text import hash_words, shingles, signed, slices
 
 WINDOW = 13
 #: Words in an anchor; a window has ``window - SEED + 1`` candidates.
 SEED = 4
-#: Bits of the filter of shared anchors, 8 to 16 an anchor within these bounds (at most 32 MB on each worker). A full
-#: filter lets more windows through to the join and changes no result.
-LEAST_BITS, MOST_BITS = 1 << 16, 1 << 28
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -67,35 +65,19 @@ def shared_anchors(docs: DataFrame, window: int) -> DataFrame:
             .where("first < last").select("anchor"))
 
 
-def anchor_filter(anchors: DataFrame) -> np.ndarray:
-    """A bit array in which the bits of all ``anchors`` are set; its length is a power of two."""
-    size = LEAST_BITS
-    while size < min(8 * anchors.count(), MOST_BITS):
-        size *= 2
-    at = F.expr(f"(anchor & {size - 1}) + 1")
-    blocks = anchors.groupBy(F.expr(f"bitmap_bucket_number((anchor & {size - 1}) + 1)").alias("block")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
-    out = np.zeros(size // 8, np.uint8)
-    for row in blocks.toLocalIterator():
-        begin = (row["block"] - 1) * 4096
-        out[begin : begin + 4096] = np.frombuffer(row["bits"], np.uint8)
-    return out
-
-
 def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Where a run of ``window`` words begins that a document with a smaller doc_id has too: doc_id, text_tag, start.
 
     ``text_tag`` tells apart rows that share a doc_id but not a text.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    bits = docs.sparkSession.sparkContext.broadcast(anchor_filter(stored(shared_anchors(docs, window), "anchors")))
+    bits = docs.sparkSession.sparkContext.broadcast(key_filter(stored(shared_anchors(docs, window), "anchors"), "anchor"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column("text")):
                 whole, anchor, row, start = _anchored(batch.column("text").slice(a, b - a), window)
-                cell = anchor & np.uint64(8 * len(bits.value) - 1)
-                hit = np.flatnonzero(bits.value[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1)
+                hit = np.flatnonzero(listed(bits.value, anchor))
                 mine = batch.slice(a, b - a)
                 at = pa.array(row[hit])
                 place = mine.column("tag").to_numpy()[row[hit]] << 32 | start[hit]
@@ -115,33 +97,45 @@ def _text_tag():
     return F.xxhash64("text").bitwiseAND(F.lit((1 << 30) - 1))
 
 
+def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The maximal runs of such windows: doc_id, text_tag and ``spans``, a list of [first word, end)."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = pa.array([_merged(starts.values.to_numpy(), window) for starts in batch.column("starts")], pa.list_(pa.list_(pa.int32())))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_tag"), spans], ["doc_id", "text_tag", "spans"])
+
+    starts = repeated_starts(docs, window).groupBy("doc_id", "text_tag").agg(F.collect_list("start").alias("starts"))
+    return starts.mapInArrow(merge, "doc_id long, text_tag long, spans array<array<int>>")
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Remove words that repeat an earlier document: doc_id, n_words, n_removed, spans, kept_text.
 
     A word goes if it lies in a run of ``window`` words that also occurs in a document with a smaller doc_id, whatever is
     removed there. ``spans`` are the maximal removed runs as [first word, end). Words are kept unchanged, joined by one
-    space. Null and empty texts have no words; rows without a doc_id neither lose words nor count as earlier; repeated rows are treated alike.
+    space. Null and empty texts have no words; rows without a doc_id neither lose words nor count as earlier; repeated
+    rows are treated alike. Only texts that may have repeats are shuffled to meet their spans.
     """
-    starts = repeated_starts(docs, window).groupBy("doc_id", "text_tag").agg(F.collect_list("start").alias("starts"))
-
+    spans = stored(repeated_spans(docs, window), "repeated-spans")
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column("text")):
                 out = []
-                for doc_id, text, starts in zip(*(batch.column(c).slice(a, b - a) for c in ("doc_id", "text", "starts"))):
-                    words = (text.as_py() or "").encode().split()
-                    spans = _merged(starts.values.to_numpy(), window) if starts.is_valid else []
-                    removed = 0
-                    for begin, end in reversed(spans):
+                for doc_id, text, spans in zip(*(batch.column(c).slice(a, b - a).to_pylist() for c in ("doc_id", "text", "spans"))):
+                    words = (text or "").encode().split()
+                    n_words = len(words)
+                    for begin, end in reversed(spans or []):
                         del words[begin:end]
-                        removed += end - begin
-                    out.append((doc_id.as_py(), len(words) + removed, removed, spans, b" ".join(words).decode()))
+                    out.append((doc_id, n_words, n_words - len(words), spans or [], b" ".join(words).decode()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int32())), pa.string()))],
                     ["doc_id", "n_words", "n_removed", "spans", "kept_text"])
 
-    rows = docs.select("doc_id", "text", _text_tag().alias("text_tag")).join(starts, ["doc_id", "text_tag"], "left")
-    return rows.select("doc_id", "text", "starts").mapInArrow(
+    rows = docs.select("doc_id", "text", may_be_in(spans, "doc_id", "doc_id").alias("listed"))
+    untouched = rows.where("not listed").select("doc_id", "text", F.lit(None).cast("array<array<int>>").alias("spans"))
+    touched = rows.where("listed").withColumn("text_tag", _text_tag()).join(spans, ["doc_id", "text_tag"], "left")
+    return untouched.unionByName(touched.select("doc_id", "text", "spans")).mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, spans array<array<int>>, kept_text string")
 
 
