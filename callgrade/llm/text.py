@@ -48,11 +48,12 @@ def _power_tables(n: int) -> list[np.ndarray]:
 
 @dataclass
 class Words:
-    """The words of a batch, in order: hash, row of the batch, and words per row."""
+    """The words of a batch, in order: hash, row of the batch, words per row, and each word's last two bytes."""
 
     hash: np.ndarray
     row: np.ndarray
     counts: np.ndarray
+    ending: np.ndarray
 
 
 def slices(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
@@ -94,7 +95,9 @@ def hash_words(column: pa.Array, lower: bool = False) -> Words:
         out[a:b] = (sums[ends[a:b] - first] - sums[starts[a:b] - first]) * down[starts[a:b] - first]
     at = np.searchsorted(starts, edges)
     counts = np.diff(at)
-    return Words(mix(out), np.repeat(np.arange(len(column)), counts), counts)
+    last = [data[ends - 1], data[np.maximum(ends - 2, starts)]] if len(ends) else [np.zeros(0, np.uint8)] * 2
+    last = [_LOWER[x].astype(np.uint16) if lower else x.astype(np.uint16) for x in last]
+    return Words(mix(out), np.repeat(np.arange(len(column)), counts), counts, last[1] << np.uint16(8) | last[0])
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
