@@ -23,8 +23,8 @@ from callgrade.llm.text import hash_words, mix, signed, slices
 
 #: Words that are clustered by themselves, groups of endings, and classes.
 WORDS, ENDINGS, CLASSES = 512, 512, 64
-#: Words whose counts every worker holds, 16 bytes each.
-FREQUENT = 1 << 19
+#: Most words whose counts every worker holds, 24 bytes each.
+FREQUENT = 1 << 18
 _END = 0  # the unit of the token that ends each text
 _UNITS = 1 + WORDS + ENDINGS
 
@@ -47,6 +47,18 @@ def count_words(docs: DataFrame) -> DataFrame:
         F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame) -> DataFrame:
+    """The words above a count that at most FREQUENT words reach, found from a histogram of some hundred steps."""
+    step = F.floor(8 * F.log2("n"))
+    held, least = 0, None
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        held += row["count"]
+        if held > FREQUENT:
+            break
+        least = row["step"]
+    return counts.where(step >= least if least is not None else F.lit(False))
+
+
 @dataclass
 class ClassModel:
     """Counts of frequent words (sorted by hash), classes of units, and log10 probabilities."""
@@ -87,7 +99,7 @@ def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def fit(docs: DataFrame, counts: DataFrame) -> ClassModel:
     """Cluster the words of ``docs`` (text), given their ``counts``, and estimate the model."""
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    top = frequent_words(counts).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     top["unit"] = np.where(np.arange(len(top)) < WORDS, np.arange(len(top)) + 1, 0)
     n_docs = docs.count()
     totals = counts.agg(F.sum("n"), F.count("*")).first()
