@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from callgrade.llm import cutting_stock
 from callgrade.llm.frames import documents, number_rows, stored
-from callgrade.llm.tokens import DocumentTokenizer, tokenizer_file
+from callgrade.llm.tokens import document_tokenizer, tokenizer_file
 
 SEQUENCE = 1024
 #: Lengths are planned in steps of this many tokens, which pads a piece by less than that.
@@ -27,7 +27,7 @@ def pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE) -> DataFra
     """Encode every text and cut it: one row per piece, with the CRC-32 of its ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = DocumentTokenizer(tokenizer)
+        encoder = document_tokenizer(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgrade.llm.frames import documents, stored
-from callgrade.llm.tokens import DocumentTokenizer, tokenizer_file
+from callgrade.llm.tokens import document_tokenizer, tokenizer_file
 from callgrade.session import work_dir
 
 LENGTH = 1024
@@ -74,7 +74,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, length: int
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = DocumentTokenizer(tokenizer)
+        encoder = document_tokenizer(tokenizer)
         wide = encoder.vocabulary > 1 << 16
         part = TaskContext.get().partitionId()
         store, base = pa.fs.FileSystem.from_uri(folder)

@@ -6,6 +6,7 @@ import os
 import re
 import sys
 from array import array
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -96,3 +97,9 @@ class DocumentTokenizer:
             ids += [self.first[first], *map(self.later.__getitem__, later), self.first.marks["\n"]]
         ids[-1] = END
         return b"".join(ids)
+
+
+@lru_cache(maxsize=1)
+def document_tokenizer(path: str) -> DocumentTokenizer:
+    """The process's tokenizer, so that a worker's later tasks still know the words of the earlier ones."""
+    return DocumentTokenizer(path)
