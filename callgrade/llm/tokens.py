@@ -13,10 +13,11 @@ from tokenizers import Tokenizer
 #: The end-of-document id that follows every document.
 END = b"\0\0\0\0"
 #: Remembered words per worker, some 200 bytes each. Half of them are dropped at a time, the longest unused ones first.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 _LOOSE_SPACE = re.compile(r"[ \n](?:\s|\Z)")
 _BEFORE_WORD = re.compile(r"(?= \S)")
+_WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@]+)")
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -48,7 +49,7 @@ class _Pieces(dict):
         super().__init__()
         self.tokenizer, self.before, self.older = tokenizer, before, {}
         self.letters_before = "".join([_LETTERS[b] for b in before.encode()])
-        self.marks = {c: _packed(tokenizer.encode(c, add_special_tokens=False).ids) for c in ".,\n"}
+        self.marks = {}
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece)
@@ -61,12 +62,21 @@ class _Pieces(dict):
             self[piece] = ids
         return ids
 
+    def mark(self, marks: str) -> bytes:
+        """The ids of marks that follow a word without a space."""
+        ids = self.marks.get(marks)
+        if ids is None:
+            ids = _packed(self.tokenizer.encode(marks, add_special_tokens=False).ids)
+            if len(marks) < 3:
+                self.marks[marks] = ids
+        return ids
+
     def look_up(self, piece: str) -> bytes:
         if piece.isalpha():  # one pre-token, so the merges apply to it as it is
             letters = piece if piece.isascii() else "".join([_LETTERS[b] for b in piece.encode()])
             ids = [t.id for t in self.tokenizer.model.tokenize(self.letters_before + letters)]
-        elif piece[-1:] in (".", ",") and piece[:-1].isalpha():
-            return self[piece[:-1]] + self.marks[piece[-1]]
+        elif (parts := _WORD_AND_MARKS.fullmatch(piece)) and parts[1].isalpha():  # marks are a pre-token of their own
+            return self[parts[1]] + self.mark(parts[2])
         else:
             ids = self.tokenizer.encode(self.before + piece, add_special_tokens=False).ids
         return _packed(ids)
@@ -94,7 +104,7 @@ class DocumentTokenizer:
         ids = []
         for line in text.split("\n"):
             first, *later = line.split(" ")
-            ids += [self.first[first], *map(self.later.__getitem__, later), self.first.marks["\n"]]
+            ids += [self.first[first], *map(self.later.__getitem__, later), self.first.mark("\n")]
         ids[-1] = END
         return b"".join(ids)
 
