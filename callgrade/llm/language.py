@@ -68,14 +68,14 @@ class Letters:
 
 def letters(texts: list[str | None]) -> Letters:
     joined = np.frombuffer("\n".join([t or "" for t in texts]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    low = _lower_letters()[joined].astype(np.uint64)
+    low = _lower_letters()[joined]
     inside = low > 0
     before = np.r_[False, inside[:-1]]
     at = np.flatnonzero(inside)
     cells, gram, alive = [], np.zeros(len(at), np.uint64), np.ones(len(at), bool)
     for back in range(max(ORDERS)):
         # Letters of the previous word don't count: beyond a word's first letter there is only its border, 0.
-        letter = np.where(alive, low[np.maximum(at - back, 0)], 0)
+        letter = np.where(alive, low[np.maximum(at - back, 0)], 0).astype(np.uint64)
         alive &= (letter > 0) & (at >= back)
         gram = (gram + letter + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
         gram ^= gram >> np.uint64(29)
@@ -99,7 +99,7 @@ class LanguageModel:
     def word_scores(self, found: Letters) -> np.ndarray:
         by_letter = self.scores[found.cells[0]]
         for cells in found.cells[1:]:
-            by_letter = by_letter + self.scores[cells]
+            by_letter += self.scores[cells]
         words = np.add.reduceat(by_letter, found.begins, axis=0) / len(ORDERS)
         return np.where(self.allowed[found.script], words, words - 1000)
 
@@ -188,7 +188,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            for a, b in slices(batch.column("text"), 1 << 21):
+            for a, b in slices(batch.column("text")):
                 found = letters(batch.column("text").slice(a, b - a).to_pylist())
                 language, pred, score = model.main_language(found, b - a)
                 spans = [[] for _ in range(b - a)]
@@ -215,7 +215,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -
     @F.pandas_udf("double")
     def share(texts: pd.Series) -> pd.Series:
         column = pa.array(texts, pa.string(), from_pandas=True)
-        parts = [shared.value.main_language(letters(column.slice(a, b - a).to_pylist()), b - a)[2] for a, b in slices(column, 1 << 21)]
+        parts = [shared.value.main_language(letters(column.slice(a, b - a).to_pylist()), b - a)[2] for a, b in slices(column)]
         return pd.Series(np.concatenate([*parts, np.zeros(0)]))
 
     return docs.where(share("text") >= least)
