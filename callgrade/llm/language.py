@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,8 @@ UNKNOWN = "und"
 TEXTS_PER_LANGUAGE = 4000
 #: Cells for hashed n-grams; each letter counts with the one, two, three and four letters up to it.
 CELLS, ORDERS = 1 << 16, (1, 2, 3, 4)
+#: Bytes of text whose words are labelled together; the longest text sets the number of steps.
+CHUNK = 1 << 20
 #: What a change of language costs, in units of log probability.
 SWITCH = 12.0
 #: A language is a candidate for a script that makes up at least this share of its letters.
@@ -157,7 +158,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch.column("text")):
+            for a, b in slices(batch.column("text"), CHUNK):
                 found = letters(batch.column("text").slice(a, b - a).to_pylist())
                 number = batch.column("number").to_numpy()[a:b][found.text]
                 by_letter = np.repeat(number, found.sizes).astype(np.int64) * (CELLS + len(SCRIPT_NAMES))
@@ -188,7 +189,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            for a, b in slices(batch.column("text")):
+            for a, b in slices(batch.column("text"), CHUNK):
                 found = letters(batch.column("text").slice(a, b - a).to_pylist())
                 language, pred, score = model.main_language(found, b - a)
                 spans = [[] for _ in range(b - a)]
@@ -212,13 +213,14 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def share(texts: pd.Series) -> pd.Series:
-        column = pa.array(texts, pa.string(), from_pandas=True)
-        parts = [shared.value.main_language(letters(column.slice(a, b - a).to_pylist()), b - a)[2] for a, b in slices(column)]
-        return pd.Series(np.concatenate([*parts, np.zeros(0)]))
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = batch.column("text")
+            for a, b in slices(text, CHUNK):
+                _, _, share = shared.value.main_language(letters(text.slice(a, b - a).to_pylist()), b - a)
+                yield batch.slice(a, b - a).filter(pa.array(share >= least))
 
-    return docs.where(share("text") >= least)
+    return docs.mapInArrow(sift, docs.schema)
 
 
 def fold(doc_id: str = "doc_id") -> Column:

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text is worked through in pieces of about this many bytes, whatever the batch size.
-CHUNK_BYTES, CHUNK_ROWS = 1 << 20, 1 << 13
+CHUNK_BYTES, CHUNK_ROWS = 1 << 18, 1 << 13
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
