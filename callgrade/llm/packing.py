@@ -38,6 +38,7 @@ def pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE) -> DataFra
                     rows.append((doc_id, start, len(part) // 4, zlib.crc32(part), total))
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 5,
                                              ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+            pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(
         cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")

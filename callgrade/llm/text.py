@@ -65,6 +65,7 @@ def slices(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, in
         to = max(at + 1, min(at + CHUNK_ROWS, int(np.searchsorted(ends, before + limit, "right"))))
         yield at, to
         at = to
+    pa.default_memory_pool().release_unused()  # workers live on between tasks
 
 
 def hash_words(column: pa.Array, lower: bool = False) -> Words:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 #: The end-of-document id that follows every document.
 END = b"\0\0\0\0"
 #: Remembered words per worker, some 200 bytes each. Half of them are dropped at a time, the longest unused ones first.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 _LOOSE_SPACE = re.compile(r"[ \n](?:\s|\Z)")
 _BEFORE_WORD = re.compile(r"(?= \S)")
