@@ -14,7 +14,7 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 SECONDS_PER_DAY = 86_400
 
 # A sign and digits, and nothing else: the integer form of frame tokens and typed samples.
-INTEGER_TOKEN = r"^-?[0-9]+$"
+INTEGER_TOKEN = r"^-?[0-9]+\z"
 # The integer a browser's parseInt reads from a statistics field: a sign and the leading digits.
 LEADING_INTEGER = r"^(-?[0-9]+)"
 

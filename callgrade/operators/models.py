@@ -99,8 +99,8 @@ def scaled_pipeline(features: list[str], estimator) -> Pipeline:
 
 
 def kmeans(k: int = 10, max_iter: int = 5000, seed: int = 5043) -> KMeans:
-    """Lloyd iterations until no centre moves (tol 0) or ``max_iter``."""
-    return KMeans(featuresCol="scaledFeatures", predictionCol="label", k=k, maxIter=max_iter, seed=seed, tol=0.0,
+    """Lloyd iterations until centres stand still (but for rounding) or ``max_iter``."""
+    return KMeans(featuresCol="scaledFeatures", predictionCol="label", k=k, maxIter=max_iter, seed=seed, tol=1e-9,
                   initMode="k-means||")
 
 

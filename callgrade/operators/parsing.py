@@ -32,7 +32,7 @@ def parse_points(lines: DataFrame, num_features: int = 4, delimiter: str = ",",
     """
     tokens = F.split(F.col(column), delimiter)
     names = ["label"] + [f"f{i}" for i in range(1, num_features + 1)]
-    values = [decimal_token(F.element_at(tokens, i + 1)) for i in range(len(names))]
+    values = [decimal_token(F.try_element_at(tokens, F.lit(i + 1))) for i in range(len(names))]
     parsed = lines.select("*", *[v.alias(n) for v, n in zip(values, names)], F.size(tokens).alias("_n"))
     reason = (F.when(F.col("_n") < len(names), F.lit("too_few_fields"))
               .when(F.greatest(*[F.col(n).isNull() for n in names]), F.lit("not_a_finite_number")))
@@ -53,7 +53,7 @@ def delimited_scan(lines: DataFrame, keep_label: float | None = 1.0, num_feature
 def parse_sample_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     """Split typed lines 'RTT PL NACK PLI' on white space; add the four values and ``reason``."""
     tokens = F.split(strip_ws(F.col(column)), r"\s+")
-    vals = [F.element_at(tokens, i + 1) for i in range(4)]
+    vals = [F.try_element_at(tokens, F.lit(i + 1)) for i in range(4)]
     ints = [F.when(v.rlike(INTEGER_TOKEN), v.try_cast("bigint")) for v in vals]
     parsed = lines.select("*", *[x.alias(n) for x, n in zip(ints, SAMPLE_COLUMNS)],
                           F.size(F.filter(tokens, lambda t: t != "")).alias("_n"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callgrade.functions.columns import utc_day
 from callgrade.operators import grading as G
 from callgrade.session import work_dir
 from callgrade.sources.tables import read_table
@@ -26,7 +27,7 @@ def run_grade_call_windows(spark: SparkSession, input_dir: str, output_path: str
     graded = G.grade_call_windows(read_table(spark, input_dir, "stream_reports"),
                                   read_table(spark, input_dir, "label_grades"),
                                   read_table(spark, input_dir, "grade_advice"), scorer=scorer)
-    (graded.withColumn("day", F.to_date(F.col("window_start")))
+    (graded.withColumn("day", utc_day("window_start"))
      .repartition("day", "pcId").sortWithinPartitions("pcId", "ssrc", "window_start")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
      .parquet(output_path))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -113,7 +114,7 @@ def undersample_to_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def centroid_undersample(spark: SparkSession, data_dir: str, targets: dict[int, int] | None = None,
-                         seed: int = 513, max_iter: int = 20) -> DataFrame:
+                         seed: int = 513, max_iter: int = 5000) -> DataFrame:
     """Replace each class larger than its target by the centres of a k-means with k = target."""
     targets = targets or RB.UNDERSAMPLE_TARGETS
     rows = M.no_null(_labelled(spark, data_dir), FEATURES).select(
@@ -123,10 +124,9 @@ def centroid_undersample(spark: SparkSession, data_dir: str, targets: dict[int,
     out = rows.filter(~F.col("label").isin(cut)) if cut else rows
     for c in cut:
         cls = rows.filter(F.col("label") == c)
-        pipe = M.scaled_pipeline(FEATURES, M.kmeans(targets[c], max_iter, seed))
-        # Centres in raw feature space: the mean of each cluster's members.
-        fitted = pipe.fit(cls).transform(cls)
-        centres = fitted.groupBy(F.col("label").alias("_k")).agg(*[F.avg(f).alias(f) for f in FEATURES])
+        points = VectorAssembler(inputCols=FEATURES, outputCol="_point").transform(cls.select(*FEATURES))
+        means = M.kmeans(targets[c], max_iter, seed).setFeaturesCol("_point").setPredictionCol("_k")
+        centres = means.fit(points).transform(points).groupBy("_k").agg(*[F.avg(f).alias(f) for f in FEATURES])
         out = out.unionByName(centres.select(F.lit(None).cast("long").alias("row_id"), F.lit(True).alias("centroid"),
                                              *FEATURES, F.lit(c).cast("int").alias("label")))
     return out

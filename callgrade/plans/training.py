@@ -76,7 +76,7 @@ def label_dataset_kmeans(spark: SparkSession, data_dir: str, k: int = 10, max_it
     return result
 
 
-def label_dataset_mixture(spark: SparkSession, data_dir: str, k: int = 10, max_iter: int = 100) -> DataFrame:
+def label_dataset_mixture(spark: SparkSession, data_dir: str, k: int = 10, max_iter: int = 5000) -> DataFrame:
     """Thin, fit a k-component Gaussian mixture on standardized features, export labels and probabilities."""
     out_dir = work_dir(spark, "mixture-labels")
     rows = thinned_features(spark, data_dir)
@@ -94,7 +94,7 @@ def pca_project(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return M.project(z, EXTENDED_FEATURES, vecs)
 
 
-def pca_label_dataset(spark: SparkSession, data_dir: str, k_pca: int = 3, k: int = 10, max_iter: int = 100
+def pca_label_dataset(spark: SparkSession, data_dir: str, k_pca: int = 3, k: int = 10, max_iter: int = 5000
                       ) -> DataFrame:
     """Label extended features through scaling, principal components and a mixture; export with vectors."""
     from pyspark.ml import Pipeline
