@@ -1,15 +1,17 @@
 """Laws that hold whatever the data: sampling, exact sizes, round trips, model invariants."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from callgrade.operators import frames as FR
 from callgrade.operators import grading as G
 from callgrade.operators import models as M
 from callgrade.operators import sampling as SA
-from callgrade.operators.neighbors import knn
+from callgrade.operators.neighbors import knn, split_blocks
 from callgrade.operators.rebalance import smote_to_targets
 from callgrade.plans import exports, telemetry
+from callgrade.session import ensure_checkpoint_dir
 from callgrade.sources.tables import LABELLED_SAMPLES, STREAM_REPORTS, read_table
 
 FEATURES = ["googRtt", "PL", "Nacks", "Plis"]
@@ -68,6 +70,33 @@ def test_knn_matches_numpy(spark, odd):
             assert got[(p.row_id, rank)] == ids[same[j]]
 
 
+@pytest.mark.parametrize("k", [1, 4])
+def test_knn_across_small_blocks(spark, k):
+    """Many vectors share the first feature, some repeat, one lies far out, and blocks hold a few vectors."""
+    rng = np.random.default_rng(5)
+    x = np.column_stack([np.where(rng.random(600) < 0.7, 3, rng.integers(0, 50, 600)),
+                         rng.integers(0, 40, 600), rng.integers(0, 3, 600)]).astype(float)
+    x[17] = [100_000, 7, 1]
+    df = spark.createDataFrame([(i, *map(float, row)) for i, row in enumerate(x)], "row_id long, a double, b double, c double")
+    got = {}
+    for r in knn(df, ["a", "b", "c"], k, block_size=20).collect():
+        got.setdefault(r.row_id, {})[r["rank"]] = r.neighbor_id
+    d2 = ((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2)
+    for i in range(len(x)):
+        order = [j for j in np.lexsort((np.arange(len(x)), d2[i])) if j != i][:k]
+        assert [got[i][rank] for rank in range(1, k + 1)] == order
+
+
+def test_blocks_stay_within_their_size(spark):
+    """One value of the first feature holds nearly all vectors; the other feature splits them."""
+    df = spark.range(3000).select(F.lit(0).cast("long").alias("grp"), F.when(F.col("id") < 5, 1.0).otherwise(2.0).alias("x0"),
+                                  (F.col("id") / 10).alias("x1"), F.col("id").alias("vid"), F.lit(1).cast("long").alias("cnt"))
+    ensure_checkpoint_dir(spark)
+    blocks, levels = split_blocks(df, ["x0", "x1"], 100)
+    sizes = blocks.groupBy(F.element_at("path", -1)).count().agg(F.max("count"), F.sum("count")).first()
+    assert sizes[0] <= 100 and sizes[1] == 3000 and levels >= 2
+
+
 def test_frames_round_trip(spark, sf001):
     lg = read_table(spark, sf001, "label_grades")
     rows = G.window_rows(G.graded_timeline(read_table(spark, sf001, "stream_reports")), lg)
