@@ -34,6 +34,36 @@ def report_fields(snapshots: DataFrame, fields: list[str] = GRADING_FIELDS) -> D
         .filter(F.size("fields") > 0)
 
 
+INDEXED_TEXT = ["mediaType", "googCodecName"]
+INDEXED_INTEGERS = [
+    "googRtt", "packetsLost", "googNacksReceived", "googPlisReceived", "googFirsReceived", "googAdaptationChanges",
+    "googAvgEncodeMs", "googEncodeUsagePercent", "googFrameRateInput", "googFrameRateSent", "bytesSent",
+    "bytesReceived",
+]
+INDEXED_COLUMNS = ["snap_id", "report_id", "ts", "pcId", "ssrc", "mediaType", "reportType", *INDEXED_INTEGERS[:10],
+                   "googCodecName", "bytesSent", "bytesReceived", "videoOn"]
+
+
+def stream_reports_from_snapshots(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed reports, one per media stream in a snapshot, and the unreadable snapshots with a reason.
+
+    Absent fields and text without leading digits give null. Of a report id that a snapshot repeats, the last one counts.
+    """
+    parsed = parse_stats(snapshots)
+    reason = F.when(F.col("stats").isNull(), "no statistics").when(
+        F.col("reports").isNull() | ~F.col("stats").rlike(r"^\s*\{"), "not a JSON object")
+    stream = F.regexp_extract("report_id", r"^ssrc_([0-9]+)_(?:send|recv)\z", 1)
+    reports = parsed.filter(reason.isNull()).select(
+        "snap_id", F.col("client_ts").alias("ts"), "pcId", F.col("video_on").alias("videoOn"),
+        F.explode("reports").alias("report_id", "fields")).filter(stream != "")
+    typed = reports.select(
+        "*", stream.try_cast("bigint").alias("ssrc"),
+        F.when(F.col("report_id").endswith("_send"), "sender").otherwise("receiver").alias("reportType"),
+        *[F.col("fields")[c].alias(c) for c in INDEXED_TEXT],
+        *[leading_integer(F.col("fields")[c]).alias(c) for c in INDEXED_INTEGERS])
+    return typed.select(*INDEXED_COLUMNS), parsed.withColumn("reason", reason).filter("reason IS NOT NULL").drop("reports")
+
+
 def connection_samples(snapshots: DataFrame, low: int = 0, high: int = 30_000) -> DataFrame:
     """Accepted connection samples (low < RTT < high) with the RTT and bytesReceived integers."""
     conn = F.col("reports")[CONNECTION_REPORT]

@@ -18,15 +18,18 @@ def grade_call_windows(spark: SparkSession, data_dir: str) -> DataFrame:
                                 read_table(spark, data_dir, "grade_advice"))
 
 
-def run_grade_call_windows(spark: SparkSession, input_dir: str, output_path: str, scorer=None) -> str:
+GRADE_MAPS = {7: "label_grades", 5: "label_grades_scale5"}
+
+
+def run_grade_call_windows(spark: SparkSession, input_dir: str, output_path: str, scorer=None, scale: int = 7) -> str:
     """Batch entry point: grade the reports under ``input_dir`` and write a table keyed by stream and window.
 
     The output is parquet partitioned by the UTC day of the window, so a rerun of the job
     for new days only touches those days.
     """
     graded = G.grade_call_windows(read_table(spark, input_dir, "stream_reports"),
-                                  read_table(spark, input_dir, "label_grades"),
-                                  read_table(spark, input_dir, "grade_advice"), scorer=scorer)
+                                  read_table(spark, input_dir, GRADE_MAPS[scale]),
+                                  read_table(spark, input_dir, "grade_advice"), scale, scorer)
     (graded.withColumn("day", utc_day("window_start"))
      .repartition("day", "pcId").sortWithinPartitions("pcId", "ssrc", "window_start")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")

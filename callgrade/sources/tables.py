@@ -56,6 +56,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "sample_lines": SAMPLE_LINES,
     "grade_advice": GRADE_ADVICE,
     "label_grades": LABEL_GRADES,
+    "label_grades_scale5": LABEL_GRADES,
 }
 
 # The four features of the served grader, in the order models expect them.
