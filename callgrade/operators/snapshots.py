@@ -116,8 +116,9 @@ def sender_samples(snapshots: DataFrame) -> DataFrame:
     ).filter(F.col("googRtt").isNotNull() & (F.col("googRtt") != 0))
     counters = {"packetsLost": "PL", "googNacksReceived": "Nacks", "googPlisReceived": "Plis"}
     fields = fields.withColumn(CHUNK, hour_index("client_ts"))
-    fields = carried_last(fields, ["pcId", "ssrc"], SNAP_ORDER, CHUNK,
-                          F.struct(*[F.col(c) for c in counters]), "_prev")
+    # Senders without a number in their report id form one stream per session.
+    fields = carried_last(fields.withColumn("_stream", F.coalesce("ssrc", F.lit(-1))), ["pcId", "_stream"], SNAP_ORDER,
+                          CHUNK, F.struct(*[F.col(c) for c in counters]), "_prev")
     prev = {c: F.when(F.col("_prev").isNull(), F.lit(0).cast("long")).otherwise(F.col("_prev")[c]) for c in counters}
     return fields.select("snap_id", "pcId", "client_ts", "ssrc", "googRtt", CHUNK,
                          *[reset_delta(c, prev[c]).alias(n) for c, n in counters.items()])

@@ -31,7 +31,7 @@ def run_grade_call_windows(spark: SparkSession, input_dir: str, output_path: str
                                   read_table(spark, input_dir, GRADE_MAPS[scale]),
                                   read_table(spark, input_dir, "grade_advice"), scale, scorer)
     (graded.withColumn("day", utc_day("window_start"))
-     .repartition("day", "pcId").sortWithinPartitions("pcId", "ssrc", "window_start")
+     .hint("rebalance", F.col("day"), F.col("pcId")).sortWithinPartitions("pcId", "ssrc", "window_start")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
      .parquet(output_path))
     return output_path

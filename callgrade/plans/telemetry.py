@@ -100,7 +100,7 @@ def run_ingest_reports(spark: SparkSession, input_path: str, output_dir: str) ->
     checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
     valid = checked.filter(F.col("reason").isNull()).drop("reason")
     clean = FE.dedupe_reports(valid).withColumn("day", utc_day("ts"))
-    clean.write.mode("overwrite").partitionBy("day").parquet(clean_path)
+    clean.hint("rebalance", F.col("day")).write.mode("overwrite").partitionBy("day").parquet(clean_path)
     return {"clean": clean_path, "quarantine": quarantine_path}
 
 
@@ -194,7 +194,8 @@ def write_features_by_day(features: DataFrame, path: str, days: list[str] | None
     out = features.withColumn("day", utc_day("ts"))
     if days is not None:
         out = out.filter(F.col("day").isin([F.lit(d).cast("date") for d in days]))
-    (out.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One file a day, or several where adaptive execution splits a large day.
+    (out.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
 

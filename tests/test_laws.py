@@ -97,6 +97,19 @@ def test_blocks_stay_within_their_size(spark):
     assert sizes[0] <= 100 and sizes[1] == 3000 and levels >= 2
 
 
+def test_grading_shuffles_the_reports_once(spark, sf001):
+    """Also where no table is small enough to be broadcast; the plan lists the way to the reports first."""
+    from callgrade.plans import grading
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = grading.grade_call_windows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and plan.split("FileScan")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_frames_round_trip(spark, sf001):
     lg = read_table(spark, sf001, "label_grades")
     rows = G.window_rows(G.graded_timeline(read_table(spark, sf001, "stream_reports")), lg)
