@@ -10,7 +10,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +25,27 @@ from callgrade.llm.frames import documents, stored
 from callgrade.llm.text import STEP, hash_words, mix, shingles, signed, slices
 
 SHINGLE = 5
-#: Two sets are linked when their intersection is at least this share of their union, in percent.
+#: Two sets are linked when their intersection is at least this share of their union, in percent, unless told otherwise.
 PERCENT = 85
-#: At 85 % similarity a pair shares none of the 36 buckets with a probability of 1e-5.
-BANDS, ROWS = 36, 8
+#: Samples in a band, and the highest probability that a pair that is just similar enough shares no bucket.
+ROWS, MISSED = 8, 1.1e-5
 SKETCH_BITS = 1024
 #: Clusters are compared in blocks of at most so many sets and shingles, each block with each.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 20
 
-_SAMPLES = np.random.Generator(np.random.PCG64(8)).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _HASH_BITS = 50
 
 
+def band_count(percent: int) -> int:
+    """How many bands find pairs of ``percent`` similarity: 36 for 85 %, 63 for 80 %."""
+    return math.ceil(math.log(MISSED) / math.log1p(-(min(percent, 99) / 100) ** ROWS))
+
+
+@lru_cache
+def _factors(n: int) -> np.ndarray:
+    return np.random.Generator(np.random.PCG64(8)).integers(1, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of every text and the row of each, by row. A text of fewer words is one shingle."""
     words = hash_words(column, lower=True)
@@ -50,25 +61,25 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(packed & np.uint64(2**_HASH_BITS - 1)), (packed >> np.uint64(_HASH_BITS)).astype(np.int64)
 
 
-def minhash(sets: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """MinHash samples of each set, one row per sample."""
-    return np.stack([np.minimum.reduceat(sets * factor, begins) for factor in _SAMPLES])
+def minhash(sets: np.ndarray, begins: np.ndarray, n: int) -> np.ndarray:
+    """``n`` MinHash samples of each set, one row per sample."""
+    return np.stack([np.minimum.reduceat(sets * factor, begins) for factor in _factors(n)])
 
 
-def _signatures(docs: DataFrame) -> DataFrame:
+def _signatures(docs: DataFrame, n_bands: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column("text")):
                 sets, row = shingle_sets(batch.column("text").slice(a, b - a))
                 sizes = np.bincount(row, minlength=b - a)
                 full = np.flatnonzero(sizes)
-                content, bands = np.zeros(b - a, np.uint64), np.zeros((b - a, BANDS), np.uint64)
+                content, bands = np.zeros(b - a, np.uint64), np.zeros((b - a, n_bands), np.uint64)
                 if len(full):
                     begins = np.searchsorted(row, full)
                     content[full] = np.add.reduceat(mix(sets), begins)
-                    samples = minhash(sets, begins).reshape(BANDS, ROWS, -1)
-                    bands[full] = mix((samples * STEP[:ROWS, None]).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)[:, None]).T
-                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum((sizes > 0) * BANDS)], pa.int32()), pa.array(signed(bands[full].ravel())))
+                    samples = minhash(sets, begins, n_bands * ROWS).reshape(n_bands, ROWS, -1)
+                    bands[full] = mix((samples * STEP[:ROWS, None]).sum(axis=1) + np.arange(n_bands, dtype=np.uint64)[:, None]).T
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum((sizes > 0) * n_bands)], pa.int32()), pa.array(signed(bands[full].ravel())))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(a, b - a), pa.array(sizes), pa.array(signed(content)), lists],
                                                  ["doc_id", "n_shingles", "content", "bands"])
 
@@ -84,29 +95,29 @@ def _clusters(sets: DataFrame) -> DataFrame:
     return components(links).withColumnRenamed("component", "cluster")
 
 
-def similar_pairs(sets: np.ndarray, row: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of sets that are similar enough; if ``side`` has both values, only pairs across."""
+def similar_pairs(sets: np.ndarray, row: np.ndarray, side: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets of at least ``percent`` similarity; if ``side`` has both values, only pairs across."""
     sizes = np.bincount(row)
     begins = np.cumsum(sizes) - sizes
-    samples = minhash(sets, begins)
+    samples = minhash(sets, begins, band_count(percent) * ROWS)
     n_samples, n = samples.shape
     bit = mix(samples + np.arange(n_samples, dtype=np.uint64)[:, None]) % np.uint64(SKETCH_BITS)
     odd = np.bincount((bit.astype(np.int64) + np.arange(n) * SKETCH_BITS).ravel(), minlength=n * SKETCH_BITS) & 1
     sketch = np.packbits(odd.reshape(n, SKETCH_BITS).astype(bool), axis=1).view(np.uint64)
     # Differing samples of a pair at the threshold, plus five standard deviations; each flips two bits at most.
-    differ = 1 - PERCENT / 100
+    differ = 1 - percent / 100
     most = 2 * (n_samples * differ + 5 * np.sqrt(n_samples * differ * (1 - differ)))
     left, right = [], []
     across = side.min() != side.max()
     for i in np.flatnonzero(side == 0) if across else range(n):
         others = np.flatnonzero(side == 1) if across else np.arange(i + 1, n)
         flipped = np.bitwise_count(sketch[others] ^ sketch[i]).sum(axis=1)
-        near = (flipped <= most) & (100 * np.minimum(sizes[others], sizes[i]) >= PERCENT * np.maximum(sizes[others], sizes[i]))
+        near = (flipped <= most) & (100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i]))
         right.append(others[near])
         left.append(np.full(near.sum(), i))
     left, right = np.concatenate([*left, np.zeros(0, int)]).astype(int), np.concatenate([*right, np.zeros(0, int)]).astype(int)
     common = _common(sets, row, n, left, right)
-    linked = 100 * common >= PERCENT * (sizes[left] + sizes[right] - common)
+    linked = 100 * common >= percent * (sizes[left] + sizes[right] - common)
     return left[linked], right[linked]
 
 
@@ -131,7 +142,7 @@ def _common(sets: np.ndarray, row: np.ndarray, n: int, left: np.ndarray, right:
     return common
 
 
-def _confirmed(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+def _confirmed(docs: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """Links between similar sets of each cluster, enough to connect all that are connected: a, b."""
 
     def confirm(table: pa.Table) -> pa.Table:
@@ -142,7 +153,7 @@ def _confirmed(docs: DataFrame, clusters: DataFrame) -> DataFrame:
             found, at = shingle_sets(texts.slice(a, b - a))
             sets.append(found)
             row.append(at + a)
-        left, right = similar_pairs(np.concatenate(sets), np.concatenate(row), side)
+        left, right = similar_pairs(np.concatenate(sets), np.concatenate(row), side, percent)
         low = np.arange(len(ids))
         while True:  # the smallest row that each one reaches
             before = low.copy()
@@ -166,19 +177,19 @@ def _confirmed(docs: DataFrame, clusters: DataFrame) -> DataFrame:
     return pairs.groupBy("cluster", "low", "high").applyInArrow(confirm, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Group near-duplicate texts: doc_id, n_shingles, component_id, kept, one row per row of ``docs`` (doc_id, text).
 
-    Texts are compared as sets of five-word shingles, with A-Z in lower case. Documents are linked at 85 % similarity,
-    and a group is all that links connect; its smallest doc_id stays. Null texts and texts without words have no shingles and stay by
+    Texts are compared as sets of five-word shingles, with A-Z in lower case. Documents are linked at ``percent``
+    similarity, and a group is all that links connect; its smallest doc_id stays. Null texts and texts without words have no shingles and stay by
     themselves. So do rows without a doc_id, whose component is null. Rows that repeat a doc_id are kept or dropped alike.
     """
-    signed_docs = stored(_signatures(docs), "signatures")
+    signed_docs = stored(_signatures(docs, band_count(percent)), "signatures")
     known = signed_docs.where("n_shingles > 0 and doc_id is not null")
     sets = stored(known.groupBy("content", "n_shingles").agg(F.min(F.struct("doc_id", "bands")).alias("least")).select(
         "content", "n_shingles", F.col("least.doc_id").alias("id"), F.col("least.bands").alias("bands")), "distinct-sets")
     clusters = _clusters(sets).join(sets.select("id", "n_shingles"), "id")
-    found = components(_confirmed(docs, stored(clusters, "clusters")))
+    found = components(_confirmed(docs, stored(clusters, "clusters"), percent))
     groups = sets.select("id", "n_shingles", F.bitwise_not("content").alias("key")).join(found, "id", "left").select(
         "key", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     lone = signed_docs.where("n_shingles = 0 or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
@@ -186,9 +197,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return both.unionByName(lone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    dropped = stored(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "near-duplicates")
+    dropped = stored(near_duplicates(docs, percent).where("not kept").select("doc_id").distinct(), "near-duplicates")
     return docs.join(dropped, "doc_id", "left_anti")
 
 

@@ -24,8 +24,8 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return near_dedup.drop_near_duplicates(docs)
+    """Keep one document of each group of near duplicates, which share 80 % of their shingles or more."""
+    return near_dedup.drop_near_duplicates(docs, percent=80)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -88,6 +88,19 @@ def test_near_duplicates(docs, texts, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_pipeline_drops_near_duplicates_from_80_percent(spark):
+    from callgrade.llm.near_dedup import band_count, drop_near_duplicates
+    from corpus_pipeline import without_near_duplicates
+
+    words = [f"word{i}" for i in range(100)]
+    changed = ["other" if i in (30, 60) else w for i, w in enumerate(words)]  # 86 of 106 shingles in common
+    further = ["new" if i in (20, 50, 80) else w for i, w in enumerate(words)]  # 81 of 111
+    pair = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([words, changed, further])], "doc_id long, text string")
+    assert sorted(r.doc_id for r in without_near_duplicates(spark, pair, "").collect()) == [0, 2]
+    assert drop_near_duplicates(pair).count() == 3
+    assert all((1 - (p / 100) ** 8) ** band_count(p) < 1.1e-5 for p in (80, 85, 90))
+
+
 def test_packing_places_every_token_once(docs, texts, empty):
     from callgrade.llm.packing import pack
     from callgrade.llm.tokens import tokenizer_file
