@@ -2,32 +2,40 @@
 
 A document is a set of terms weighted by how often they occur. For each of ``SAMPLES`` samples every weighted term draws a
 value from gamma variables that depend on the term alone, and the smallest one is kept (Ioffe 2010). Two
-documents agree in a sample with a probability equal to their generalised Jaccard similarity. Words are hashed to ``TERMS`` terms, so
-the gamma variables are one small table.
+documents agree in a sample with a probability equal to their generalised Jaccard similarity. A term is the 64-bit hash of a
+word, and its variables come from further hashes of it, so no vocabulary is too large.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgrade.llm.frames import documents
 
 SAMPLES = 64
-TERMS = 8192
 #: Documents in a range of doc_ids, and the most ranges there are.
 PER_RANGE, MOST_RANGES = 4000, 10_000
 NO_ID = -(1 << 63)
 
 
-def gamma_table(spark: SparkSession) -> DataFrame:
-    """For every term: the samples' gamma(2, 1) variables r and c (as its logarithm), and a uniform b. 12 MB in all."""
-    uniform = "((shiftrightunsigned(xxhash64(id, i, {0}), 11) + 0.5D) / 9007199254740992D)"
-    u = [uniform.format(k) for k in range(5)]
-    every = f"sequence(1, {SAMPLES})"
-    return spark.range(TERMS).select(
-        F.col("id").alias("term"), F.expr(f"transform({every}, i -> -ln({u[0]} * {u[1]}))").alias("r"),
-        F.expr(f"transform({every}, i -> ln(-ln({u[2]} * {u[3]})))").alias("c"), F.expr(f"transform({every}, i -> {u[4]})").alias("b"))
+_draw = random.Random(8)
+_KEYS = [[_draw.getrandbits(63) for _ in range(3)] for _ in range(SAMPLES)]
+
+
+def drawn_value(sample: int) -> Column:
+    """What ``term`` draws in a sample when it occurs ``n`` times, as exp(-value): the largest is kept.
+
+    With uniform u, v and w, the variables c = -ln(v w) and r = -ln(u x), where x = ln(v) / ln(v w), are gamma(2, 1), and
+    b = ln(u) / ln(u x) is uniform; c, r and b are independent. The value c exp(-r (t - b + 1)) with t = floor(ln(n) / r + b) is
+    then -ln(v) (u x)^t. As t is 0 while n x < 1, that is while w < v^(n - 1), most terms need no logarithm.
+    """
+    u, v, w = (f"((shiftrightunsigned(xxhash64(term ^ {key}L), 12) + 0.5D) * {2.0 ** -52!r}D)" for key in _KEYS[sample])
+    x = f"(ln({v}) / ln({v} * {w}))"
+    steps = f"floor(-ln(n / {u}) / ln({u} * {x}))"
+    return F.expr(f"case when n = 1 then {v} when {w} < power({v}, n - 1) then {v} else power({v}, power({u} * {x}, {steps})) end")
 
 
 def sampled(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -36,10 +44,9 @@ def sampled(texts: DataFrame, keys: list[str]) -> DataFrame:
     Where ``texts`` are already partitioned by one of the keys, nothing is shuffled.
     """
     words = texts.select(*keys, F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
-    terms = words.groupBy(*keys, F.pmod(F.xxhash64("word"), F.lit(TERMS)).alias("term")).agg(F.log(F.count("*")).alias("weight"))
-    drawn = terms.join(F.broadcast(gamma_table(texts.sparkSession)), "term")
-    least = [F.min(F.expr(f"c[{i}] - r[{i}] * (floor(weight / r[{i}] + b[{i}]) - b[{i}] + 1)")).alias(f"s{i}") for i in range(SAMPLES)]
-    return drawn.groupBy(*keys).agg(*least).select(*keys, F.array(*(f"s{i}" for i in range(SAMPLES))).alias("kept"))
+    terms = words.groupBy(*keys, F.xxhash64("word").alias("term")).agg(F.count("*").alias("n"))
+    least = [F.max(drawn_value(i)).alias(f"s{i}") for i in range(SAMPLES)]
+    return terms.groupBy(*keys).agg(*least).select(*keys, F.array(*(f"s{i}" for i in range(SAMPLES))).alias("kept"))
 
 
 def shortened(kept: Column) -> Column:

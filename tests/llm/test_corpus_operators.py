@@ -186,6 +186,19 @@ def test_fingerprints_follow_similarity(docs, texts, empty):
     assert compare_with_edits(empty).count() == 0
 
 
+def test_fingerprints_tell_long_texts_apart(spark):
+    from callgrade.llm.fingerprints import compare_with_edits
+
+    first, second = (" ".join(f"{c}{i}" for i in range(20_000)) for c in "ab")
+    rows = [(-2, first), (-1, second)]
+    for i in range(10):
+        words = " ".join(f"{i}x{j}" for j in range(500))
+        rows += [(2 * i, words), (2 * i + 1, f"{words} {words} {words}")]
+    found = {r.doc_id: r.near_next for r in compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[-2] < 0.05  # no word in common
+    assert abs(sum(found[2 * i] for i in range(10)) / 10 - 1 / 3) < 0.08  # the same words, three times as often
+
+
 def test_language_spans(spark, empty):
     from callgrade.llm.language import fit_languages, identify_languages
 
