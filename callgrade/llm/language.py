@@ -209,7 +209,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` of which one language has at least ``least`` of the letters, with all their columns.
 
-    Texts that are null or have no letter go. Nothing is shuffled.
+    Texts that are null or have no letter go. A model that knows no language can't tell texts apart, so all others stay then.
+    Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -217,8 +218,12 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -
         for batch in batches:
             text = batch.column("text")
             for a, b in slices(text, CHUNK):
-                _, _, share = shared.value.main_language(letters(text.slice(a, b - a).to_pylist()), b - a)
-                yield batch.slice(a, b - a).filter(pa.array(share >= least))
+                found = letters(text.slice(a, b - a).to_pylist())
+                if shared.value.languages:
+                    keep = shared.value.main_language(found, b - a)[2] >= least
+                else:
+                    keep = np.bincount(found.text, minlength=b - a) > 0
+                yield batch.slice(a, b - a).filter(pa.array(keep))
 
     return docs.mapInArrow(sift, docs.schema)
 

@@ -211,6 +211,14 @@ def test_language_spans(spark, empty):
     assert identify_languages(rows, fit_languages(empty)).where("lang_pred = 'und'").count() == 4
 
 
+def test_texts_stay_where_no_language_is_known(spark):
+    from corpus_pipeline import known_language
+
+    rows = [(1, "some words", None), (2, None, None), (3, "12 --", None), (4, "", None), (5, "λέξεις", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in known_language(spark, docs, "").collect()) == [1, 5]
+
+
 def test_class_model_beats_word_frequencies(spark, data_root, empty):
     from callgrade.llm.frames import documents
     from callgrade.llm.language_model import count_words, document_scores, fit, score_texts
