@@ -85,19 +85,23 @@ class _Pieces(dict):
 class DocumentTokenizer:
     """Encodes texts with a byte-level BPE file whose pre-tokenizer starts a new piece at a space before a word.
 
-    No token crosses such a space, so a text's ids are those of its pieces in a row.
+    No token crosses such a space, so a text's ids are those of its pieces in a row. Texts with the string of a special token
+    are encoded whole, as white space before that string is split differently.
     """
 
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.vocabulary = tokenizer.get_vocab_size()
+        self.tokenizer, self.vocabulary = tokenizer, tokenizer.get_vocab_size()
+        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.first, self.later = _Pieces(tokenizer, ""), _Pieces(tokenizer, " ")
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers, then the end-of-document id; null is empty."""
         if not text:
             return END
+        for special in self.special:
+            if special in text:
+                return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids) + END
         if _LOOSE_SPACE.search(text):  # white space in a row: its last space alone belongs to the next word
             first, *later = _BEFORE_WORD.split(text)
             return b"".join([self.first[first], *[self.later[piece[1:]] for piece in later], END])

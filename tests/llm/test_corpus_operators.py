@@ -126,8 +126,7 @@ def test_tokens_equal_whole_text_encoding(texts):
     from callgrade.llm.tokens import DocumentTokenizer, tokenizer_file
 
     plain, ours = Tokenizer.from_file(tokenizer_file()), DocumentTokenizer(tokenizer_file())
-    plain.encode_special_tokens = True
-    for text in [*texts.values(), "a  b", " \n x", "x ", "don't stop.\nNow!", "a b 　c", "<|endoftext|>", "can't, 'll 3rd"]:
+    for text in [*texts.values(), "a  b", " \n x", "x ", "don't stop.\nNow!", "a b 　c", "<|endoftext|>", "a  <|endoftext|> \n b<|endoftext|>", "can't, 'll 3rd"]:
         assert array("I", ours.encode(text)).tolist() == [*plain.encode(text, add_special_tokens=False).ids, 0], text[:40]
 
 
