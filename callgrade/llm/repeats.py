@@ -1,9 +1,9 @@
-"""Substring deduplication by seed and extend.
+"""Substring deduplication by an exact join of word windows, sifted by anchors.
 
 Each run of ``window`` words has an anchor: the smallest hash among the short word runs in it (winnowing), so equal
-windows share theirs. Documents are joined on anchors first, which is a fraction of the data. Around the anchors that two
-documents share, matches are extended to both sides over all windows through the anchor, and overlapping matches merge into maximal
-repeats of at least ``window`` words.
+windows share theirs. Only windows whose anchor occurs in two or more documents can repeat; they are joined on the hash of all
+their words, and those that an earlier document has merge into maximal repeats of at least ``window`` words. Joining
+places on anchors instead would make a row for each pair of documents that share a common one.
 """
 
 from __future__ import annotations
@@ -73,7 +73,7 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     bits = docs.sparkSession.sparkContext.broadcast(key_filter(stored(shared_anchors(docs, window), "anchors"), "anchor"))
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column("text")):
                 whole, anchor, row, start = _anchored(batch.column("text").slice(a, b - a), window)
@@ -85,7 +85,7 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     [pa.array(signed(whole[hit])), mine.column("doc_id").take(at), pa.array(place)], ["match", "doc_id", "place"])
 
     tagged = docs.withColumn("tag", _text_tag())
-    windows = tagged.mapInArrow(extend, "match long, doc_id long, place long")
+    windows = tagged.mapInArrow(sift, "match long, doc_id long, place long")
     first = windows.groupBy("match").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     # Joined on a derived key: both sides are then shuffled for the join, and a passage that very many documents share can be split.
     first = first.select(F.bitwise_not("match").alias("key"), "first")
