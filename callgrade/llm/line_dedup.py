@@ -74,7 +74,8 @@ def remove_repeated_lines(docs: DataFrame, min_length: int = 40, min_documents:
 
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id").alias("own"), F.xxhash64(text).alias("version"), text.alias("text"))
-    rows = rows.join(maps, (F.col("own") == F.col("id")) & (F.col("version") == F.col("of")), "left")
+    # Always by a shuffle: a plan that broadcasts small bitmaps would cost much more as soon as they outgrow that.
+    rows = rows.join(maps.hint("merge"), (F.col("own") == F.col("id")) & (F.col("version") == F.col("of")), "left")
     stays = lambda line, i: F.coalesce(F.getbit(F.get("words", F.floor(i / 64).cast("int")), i % 64), F.lit(1)) == 1
     kept = F.when(F.col("words").isNotNull(), F.filter(F.split("text", "\n"), stays))
     rows = rows.select("row", "text", F.size(F.split("text", "\n")).cast("long").alias("n_lines"), kept.alias("kept"))
