@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from callgrade.llm.frames import documents
 from callgrade.llm.text import slices
+from callgrade.llm.tokens import forget_words
 
 UNKNOWN = "und"
 #: The model is fitted on about this many texts of each language at most, drawn by a hash of doc_id.
@@ -24,7 +25,7 @@ TEXTS_PER_LANGUAGE = 4000
 #: Cells for hashed n-grams; each letter counts with the one, two, three and four letters up to it.
 CELLS, ORDERS = 1 << 16, (1, 2, 3, 4)
 #: Bytes of text whose words are labelled together; the longest text sets the number of steps.
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 #: What a change of language costs, in units of log probability.
 SWITCH = 12.0
 #: A language is a candidate for a script that makes up at least this share of its letters.
@@ -157,6 +158,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     sample = docs.join(F.broadcast(shares), "lang").where(draw < F.col("share")).select("number", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         for batch in batches:
             for a, b in slices(batch.column("text"), CHUNK):
                 found = letters(batch.column("text").slice(a, b - a).to_pylist())
@@ -215,6 +217,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         for batch in batches:
             text = batch.column("text")
             for a, b in slices(text, CHUNK):

@@ -117,3 +117,8 @@ class DocumentTokenizer:
 def document_tokenizer(path: str) -> DocumentTokenizer:
     """The process's tokenizer, so that a worker's later tasks still know the words of the earlier ones."""
     return DocumentTokenizer(path)
+
+
+def forget_words() -> None:
+    """Free the process's tokenizer; for work of another kind in a worker that has encoded texts before."""
+    document_tokenizer.cache_clear()
