@@ -1,82 +1,54 @@
 """Maintain the feature table incrementally as reports arrive in ingest batches.
 
-Each run takes the reports indexed in one ingest-time range ``(since, until]`` and:
-
-1. appends them to a raw history of video-sender reports, in a folder named for the
-   run (rewritten whole if the run is repeated, so a retry never duplicates rows);
-2. finds the streams those reports touch;
-3. recomputes those streams' features from their history, so a late report takes its
-   place in (ts, row_id) order and the next sample's delta is corrected too, and a
-   re-delivery with a lower row_id replaces the kept copy;
-4. rewrites only the UTC days holding changed streams, keyed by row_id;
-5. records the run as done. A run stopped before step 5 is simply repeated.
-
-Streams untouched by a run keep their rows; the history is partitioned by UTC day.
+Each run takes the reports indexed since the last one. It reads nothing older than the 13 hours in which reports may still
+arrive late, but for the last sample of each stream before that, whose counters the next sample continues. Features of
+those hours are computed again, so a late report takes its place, the next sample's delta is corrected, and a re-delivery with
+a lower row_id replaces the kept copy. Older features are final and stay as they are.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgrade.functions.columns import utc_day
-from callgrade.operators.features import FEATURE_COLUMNS, extract_sender_features, video_sender_filter
+from callgrade.operators.features import BASIC_COUNTERS, extract_sender_features, valid_rtt, video_sender_filter
 from callgrade.session import work_dir
-from callgrade.sources.tables import FEATURES, STREAM_REPORTS, read_table, with_fields
-from callgrade.streaming.jobs import path_exists
+from callgrade.sources.tables import FEATURES, read_table
+from callgrade.sources.versioned import VersionedTable
+from callgrade.streaming.late import late_results, update_late
+
+LATENESS_US = 13 * 3600 * 1_000_000
+_NEEDED = ["row_id", "ts", "pcId", "ssrc", "mediaType", "reportType", "googRtt", "videoOn", *BASIC_COUNTERS]
 
 
-def _paths(state_dir: str) -> dict[str, str]:
-    return {k: os.path.join(state_dir, k) for k in ("history", "features", "runs")}
+def run_ingest_batch(spark: SparkSession, reports: DataFrame, table: str, until: dt.datetime) -> bool:
+    """Add the reports indexed up to ``until`` and after the last run; returns False when they were added before.
 
+    A run that was stopped has changed nothing, and the next one makes up for it.
+    """
+    target = VersionedTable(spark, table)
+    end = F.unix_micros(F.lit(until))
+    end_us = spark.range(1).select(end).first()[0]
+    done = target.current().done.get("ingest")
+    new = reports.where(F.col("ingest_ts") <= F.timestamp_micros(F.lit(end_us)))
+    if done is not None:
+        new = new.where(F.col("ingest_ts") > F.timestamp_micros(F.lit(done)))
+    return update_late(target, "ingest", end_us, video_sender_filter(new).select(*_NEEDED), end_us - LATENESS_US,
+                       extract_sender_features, "ts", valid_rtt())
 
-def run_ingest_batch(spark: SparkSession, reports: DataFrame, state_dir: str, run_id: str,
-                     since: dt.datetime | None, until: dt.datetime) -> bool:
-    """Apply one ingest batch; returns False when the run was already done."""
-    p = _paths(state_dir)
-    done = os.path.join(p["runs"], f"run={run_id}")
-    if path_exists(spark, done):
-        return False
-    cond = F.col("ingest_ts") <= F.lit(until)
-    if since is not None:
-        cond = cond & (F.col("ingest_ts") > F.lit(since))
-    new = video_sender_filter(reports.filter(cond))
-    new.withColumn("day", utc_day("ts")).write.mode("overwrite").partitionBy("day") \
-        .parquet(os.path.join(p["history"], f"run={run_id}"))
 
-    touched = new.select("pcId", "ssrc").distinct()
-    history_schema = with_fields(STREAM_REPORTS, ("day", "date"), ("run", "string"))
-    history = spark.read.schema(history_schema).parquet(p["history"]).drop("day", "run")
-    recomputed = extract_sender_features(history.join(touched, ["pcId", "ssrc"], "left_semi")) \
-        .withColumn("day", utc_day("ts")).checkpoint()
-    days = recomputed.select("day").distinct()
-    parts = [recomputed]
-    if path_exists(spark, p["features"]):
-        current = spark.read.schema(with_fields(FEATURES, ("day", "date"))).parquet(p["features"])
-        kept = current.join(days, "day", "left_semi").join(touched, ["pcId", "ssrc"], "left_anti")
-        parts.append(kept.select(*recomputed.columns))
-    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
-     .parquet(p["features"]))
-    spark.createDataFrame([(run_id, str(until))], "run string, until string").write.mode("overwrite").json(done)
-    return True
+def feature_table(spark: SparkSession, table: str) -> DataFrame:
+    """The features of all reports added so far."""
+    return late_results(VersionedTable(spark, table), FEATURES)
 
 
 def incremental_feature_upsert(spark: SparkSession, data_dir: str, batches: int = 8) -> DataFrame:
     """Build the feature table from ``batches`` consecutive ingest-time ranges, then read it."""
     reports = read_table(spark, data_dir, "stream_reports")
-    bounds = reports.agg(F.min("ingest_ts").alias("lo"), F.max("ingest_ts").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    step = (hi - lo) / batches
-    state = work_dir(spark, "incremental-features")
-    since = None
+    low, high = reports.agg(F.min("ingest_ts"), F.max("ingest_ts")).first()
+    table = work_dir(spark, "incremental-features")
     for i in range(batches):
-        until = hi if i == batches - 1 else lo + step * (i + 1)
-        run_ingest_batch(spark, reports, state, f"{i:05d}", since, until)
-        since = until
-    stored = spark.read.schema(with_fields(FEATURES, ("day", "date"))).parquet(_paths(state)["features"])
-    return stored.select(*FEATURE_COLUMNS)
+        run_ingest_batch(spark, reports, table, high if i == batches - 1 else low + (high - low) / batches * (i + 1))
+    return feature_table(spark, table)

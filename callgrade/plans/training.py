@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgrade.operators import features as FE
+from callgrade.operators import frames as FR
 from callgrade.operators import grading as G
 from callgrade.operators import models as M
 from callgrade.operators import sampling as SA
+from callgrade.plans.grading import read_graded, run_grade_call_windows
 from callgrade.plans.labelled import rebalance
 from callgrade.session import work_dir
 from callgrade.sources.sinks import json_sink, vector_json_roundtrip
@@ -188,12 +190,21 @@ def forest_scorer(model: PipelineModel):
     return score
 
 
+def served_scorer(spark: SparkSession, data_dir: str):
+    """The saved forest as a scorer, loaded once."""
+    return forest_scorer(PipelineModel.load(os.path.join(served_model_dir(spark, data_dir), "model")))
+
+
 def grade_call_windows_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship grading job with labels predicted by the saved forest (loaded once)."""
-    model = PipelineModel.load(os.path.join(served_model_dir(spark, data_dir), "model"))
-    return G.grade_call_windows(read_table(spark, data_dir, "stream_reports"),
-                                read_table(spark, data_dir, "label_grades"),
-                                read_table(spark, data_dir, "grade_advice"), scorer=forest_scorer(model))
+    """The flagship grading job with labels predicted by the saved forest, through its table of grades."""
+    out = run_grade_call_windows(spark, data_dir, work_dir(spark, "forest-windows"), served_scorer(spark, data_dir))
+    return read_graded(spark, out)
+
+
+def decode_grade_frames_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One grade and advice per distinct well-formed frame, with labels predicted by the saved forest."""
+    tables = [read_table(spark, data_dir, name) for name in ("window_frames", "label_grades", "grade_advice")]
+    return FR.decode_grade_frames(*tables, scorer=served_scorer(spark, data_dir))[0]
 
 
 def _train_eval(spark: SparkSession, labelled: DataFrame, pipeline, weights, name: str) -> DataFrame:

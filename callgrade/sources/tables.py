@@ -34,6 +34,13 @@ LABELLED_SAMPLES = _schema(
     ("Plis", L), ("label", I),
 )
 
+OUTAGE_REPORTS = _schema(("row_id", L), ("ts", TS), ("ingest_ts", TS), ("pcId", S), ("ssrc", L), ("mediaType", S), ("reportType", S))
+
+EXTENDED_SAMPLES = _schema(
+    ("row_id", L), ("ts", TS), ("pcId", S), ("ssrc", L), ("googRtt", L), ("AdaptationChanges", L), ("googAvgEncodeMs", L),
+    ("googEncodeUsagePercent", L), ("Firs", L), ("PL", L), ("Nacks", L), ("Plis", L), ("label", I),
+)
+
 POINT_LINES = _schema(("value", S))
 
 SAMPLE_LINES = _schema(("line", S))
@@ -52,6 +59,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "window_frames": WINDOW_FRAMES,
     "call_events": CALL_EVENTS,
     "labelled_samples": LABELLED_SAMPLES,
+    "outage_reports": OUTAGE_REPORTS,
+    "extended_samples": EXTENDED_SAMPLES,
     "point_lines": POINT_LINES,
     "sample_lines": SAMPLE_LINES,
     "grade_advice": GRADE_ADVICE,

@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ["stream_reports", "stats_snapshots", "window_frames", "call_events", "labelled_samples", "point_lines",
-          "sample_lines", "grade_advice", "label_grades", "label_grades_scale5"]
+          "sample_lines", "outage_reports", "extended_samples", "grade_advice", "label_grades", "label_grades_scale5"]
 
 
 def duck(data_dir):
