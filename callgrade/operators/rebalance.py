@@ -7,11 +7,13 @@ rows are placed at x + u (n - x), with n one of x's k nearest same-class neighbo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callgrade.functions.columns import uniform
 from callgrade.operators.grading import small_lookup
+from callgrade.operators.models import kmeans
 from callgrade.operators.neighbors import knn
 from callgrade.operators.sampling import exact_sample_per_class
 
@@ -59,7 +61,8 @@ def smote_to_targets(df: DataFrame, targets: dict[int, int] = OVERSAMPLE_TARGETS
     (target - c) div c synthetic children, and an exact random (target - c) mod c of them
     one more, so the class ends at exactly ``target``. Synthetic rows have a null id;
     with ``point_id`` every row also gets a unique id in that column (synthetic ones
-    negative, made from parent id and copy number) for later neighbour searches.
+    negative, made from parent id and copy number) for later neighbour searches. Ids must
+    not be negative, and one that is too large for that numbering raises an error.
     """
     spark = df.sparkSession
     clean = _no_null(df, features)
@@ -81,7 +84,8 @@ def smote_to_targets(df: DataFrame, targets: dict[int, int] = OVERSAMPLE_TARGETS
     chosen = pick_neighbors(parents.select("_pid", "_copy"), edges, id_col, seed)
     synth = interpolate_rows(chosen, grow, features, id_col, seed)
     labels = grow.select(F.col(id_col).alias("_pid"), label)
-    synthetic_id = -F.lit(1) - F.pmod(F.xxhash64(F.lit(seed), F.col("_pid"), F.col("_copy")), F.lit(1 << 62))
+    most = (plan.agg(F.max("_q")).first()[0] or 0) + 1  # copies of one parent
+    synthetic_id = -(F.col("_pid") * F.lit(most).cast("long") + F.col("_copy"))
     synth = synth.join(labels, "_pid").select(
         F.lit(None).cast("long").alias(id_col), F.lit(True).alias("synthetic"),
         *[F.col(c) for c in features], F.col(label).cast("int"), synthetic_id.alias("_point"))
@@ -92,6 +96,29 @@ def smote_to_targets(df: DataFrame, targets: dict[int, int] = OVERSAMPLE_TARGETS
     return out.withColumnRenamed("_point", point_id) if point_id else out.drop("_point")
 
 
+def centres_of(points: DataFrame, target: int, seed: int, max_iter: int, features: list[str] = FEATURES) -> DataFrame:
+    """Exactly ``target`` rows that stand for ``points``, which are at least as many and have no null feature.
+
+    The centres come from a k-means over the distinct vectors, weighted by how often each occurs. Where it finds fewer than
+    ``target``, as with few distinct vectors, each centre is there once and the places left are shared out by weight.
+    """
+    distinct = points.groupBy(*features).agg(F.count("*").alias("_w")).persist()
+    centres = distinct
+    if distinct.count() > target:
+        vectors = VectorAssembler(inputCols=features, outputCol="_point").transform(distinct)
+        fitted = kmeans(target, max_iter, seed).setFeaturesCol("_point").setPredictionCol("_k").setWeightCol("_w").fit(vectors)
+        centres = fitted.transform(vectors).groupBy("_k").agg(
+            *[(F.sum(F.col(c) * F.col("_w")) / F.sum("_w")).alias(c) for c in features], F.sum("_w").alias("_w")).persist()
+    found, total = centres.agg(F.count("*"), F.sum("_w")).first()
+    share = F.col("_w") * (target - found)
+    shared = centres.withColumn("_n", F.expr(f"_w * {target - found} div {total}")).withColumn("_rest", share % total)
+    left = target - found - shared.agg(F.sum("_n")).first()[0]
+    # One task ranks the centres, of which there are ``target`` at most.
+    rank = F.row_number().over(Window.orderBy(F.col("_rest").desc(), *features))
+    copies = F.col("_n") + F.when(rank <= left, 2).otherwise(1)
+    return shared.withColumn("_copies", copies).select(*features, F.explode(F.sequence(F.lit(1), "_copies"))).select(*features)
+
+
 def tomek_links(df: DataFrame, features: list[str] = FEATURES, id_col: str = "row_id",
                 label: str = "label") -> DataFrame:
     """Pairs (a, b), a < b, of differently labelled rows that are each other's nearest neighbour."""

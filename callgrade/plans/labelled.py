@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -115,18 +114,17 @@ def undersample_to_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centroid_undersample(spark: SparkSession, data_dir: str, targets: dict[int, int] | None = None,
                          seed: int = 513, max_iter: int = 5000) -> DataFrame:
-    """Replace each class larger than its target by the centres of a k-means with k = target."""
-    targets = targets or RB.UNDERSAMPLE_TARGETS
-    rows = M.no_null(_labelled(spark, data_dir), FEATURES).select(
-        F.col("row_id"), F.lit(False).alias("centroid"), *[F.col(c).cast("double") for c in FEATURES], "label")
-    sizes = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    cut = [c for c, t in targets.items() if sizes.get(c, 0) > t]
-    out = rows.filter(~F.col("label").isin(cut)) if cut else rows
-    for c in cut:
-        cls = rows.filter(F.col("label") == c)
-        points = VectorAssembler(inputCols=FEATURES, outputCol="_point").transform(cls.select(*FEATURES))
-        means = M.kmeans(targets[c], max_iter, seed).setFeaturesCol("_point").setPredictionCol("_k")
-        centres = means.fit(points).transform(points).groupBy("_k").agg(*[F.avg(f).alias(f) for f in FEATURES])
+    """Replace each class larger than its target by as many k-means centres; all other rows pass through.
+
+    Rows of such a class that lack a feature have no place among its centres and go.
+    """
+    rows = _labelled(spark, data_dir).select(
+        "row_id", F.lit(False).alias("centroid"), *[F.col(c).cast("double") for c in FEATURES], "label")
+    sizes = class_counts(M.no_null(rows, FEATURES))
+    cut = {c: t for c, t in (targets or RB.UNDERSAMPLE_TARGETS).items() if sizes.get(c, 0) > t}
+    out = rows.filter(F.col("label").isNull() | ~F.col("label").isin(list(cut))) if cut else rows
+    for c, target in cut.items():
+        centres = RB.centres_of(M.no_null(rows.filter(F.col("label") == c), FEATURES), target, seed, max_iter)
         out = out.unionByName(centres.select(F.lit(None).cast("long").alias("row_id"), F.lit(True).alias("centroid"),
                                              *FEATURES, F.lit(c).cast("int").alias("label")))
     return out

@@ -55,11 +55,12 @@ def delimited_sink(df: DataFrame, columns: list[str], path: str, delimiter: str
 
 
 def csv_roundtrip(spark: SparkSession, df: DataFrame, schema: T.StructType, path: str) -> DataFrame:
-    """Write CSV with a header (ISO timestamps with microseconds, a marker for nulls, strings as they are) and read it back."""
+    """Write CSV with a header (ISO timestamps with microseconds, nulls as empty fields, empty strings quoted) and read it back."""
     opts = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true",
-            "escape": '"', "nullValue": "\\N", **TEXT_OPTIONS}
+            "escape": '"', **TEXT_OPTIONS}
     df.select(*[f.name for f in schema.fields]).write.mode("overwrite").options(**opts).csv(path)
-    return spark.read.schema(schema).options(**opts).csv(path)
+    # An empty field is null whatever ``nullValue`` says; no text may be taken for null besides.
+    return spark.read.schema(schema).options(**opts, nullValue="\0", emptyValue="").csv(path)
 
 
 def table_sink(df: DataFrame, fmt: str, path: str, options: dict | None = None, partition_by: list[str] | None = None
