@@ -1,9 +1,10 @@
 """A class-based bigram language model over whole corpora.
 
-Exchange clustering puts words into classes. A text's probability is that of its classes, each given the one before,
-times that of each word within its class. The most frequent words are clustered one by one, all others by their
-endings. Counts cover every training text and every word; only tables of bounded size are sent to the workers, and the
-counts of rarer words are joined.
+A text's probability is that of its classes, each given the one before, times that of each word within its class. Exchange
+clustering puts words into classes. It starts with the most frequent words and with groups of words that end alike. Then every word
+that occurs often enough moves to the class that suits it best: Spark counts the classes on either side of it in all
+texts, and each sweep compares them with how classes follow each other. Only words that are rare or unseen keep
+the class of their ending.
 """
 
 from __future__ import annotations
@@ -21,10 +22,17 @@ from callgrade.llm.frames import documents, stored
 from callgrade.llm.language import fold
 from callgrade.llm.text import hash_words, mix, signed, slices
 
-#: Words that are clustered by themselves, groups of endings, and classes.
+#: Words and groups of endings that the clustering starts with, and classes.
 WORDS, ENDINGS, CLASSES = 512, 512, 64
-#: Most words whose counts every worker holds, 24 bytes each.
-FREQUENT = 1 << 18
+#: A word gets a class of its own choice from this many occurrences on; a choice by fewer would be chance.
+LEAST = 5
+#: Times that all those words choose their class.
+SWEEPS = 2
+#: Most words whose counts and classes every worker holds, 17 bytes each. A corpus with more words that occur LEAST times
+#: has so much text that those beyond this are rare in it: fewer than one word in two million each.
+FREQUENT = 1 << 21
+#: Neighbours that are counted together before they are passed on.
+WINDOW = 1 << 20
 _END = 0  # the unit of the token that ends each text
 _UNITS = 1 + WORDS + ENDINGS
 
@@ -61,29 +69,32 @@ def frequent_words(counts: DataFrame) -> DataFrame:
 
 @dataclass
 class ClassModel:
-    """Counts of frequent words (sorted by hash), classes of units, and log10 probabilities."""
+    """Words held by every worker (sorted by hash) with counts and classes, the classes of endings, and log10 probabilities."""
 
     words: np.ndarray
     counts: np.ndarray
-    unit: np.ndarray
-    classes: np.ndarray
+    own: np.ndarray  # class of each word, or -1 for that of its ending
+    by_ending: np.ndarray
     follows: np.ndarray  # of each class after each other
     mass: np.ndarray  # log10 of what a count is divided by, for each class
     texts: int
     tokens: int  # words and ends
     distinct: int
 
-    def units(self, words) -> tuple[np.ndarray, np.ndarray]:
-        """The unit and the count of every word; the count is -1 where it is not held here."""
+    def find(self, words) -> tuple[np.ndarray, np.ndarray]:
+        """The place of every word among those held, and whether it is there."""
         if not len(self.words):
-            return 1 + WORDS + _ending(words), np.full(len(words.hash), -1)
+            return np.zeros(len(words.hash), np.int64), np.zeros(len(words.hash), bool)
         at = np.minimum(np.searchsorted(self.words, words.hash), len(self.words) - 1)
-        held = self.words[at] == words.hash
-        return np.where(held & (self.unit[at] > 0), self.unit[at], 1 + WORDS + _ending(words)), np.where(held, self.counts[at], -1)
+        return at, self.words[at] == words.hash
+
+    def classes(self, words, at: np.ndarray, held: np.ndarray) -> np.ndarray:
+        own = self.own[at] if len(self.own) else np.full(len(at), -1)
+        return np.where(held & (own >= 0), own, self.by_ending[_ending(words)])
 
 
 def _with_ends(units: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Units of all texts in a row, an end before the first and after each, and the places of the ends after."""
+    """Units or classes of all texts in a row, an end before the first and after each, and the places of the ends after."""
     ends = np.cumsum(counts + 1)
     out = np.full(len(units) + len(counts) + 1, _END)
     inside = np.ones(len(out), bool)
@@ -97,47 +108,115 @@ def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.diff(np.r_[0, np.cumsum(values)][np.r_[0, ends]])
 
 
-def fit(docs: DataFrame, counts: DataFrame) -> ClassModel:
-    """Cluster the words of ``docs`` (text), given their ``counts``, and estimate the model."""
-    top = frequent_words(counts).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
-    top["unit"] = np.where(np.arange(len(top)) < WORDS, np.arange(len(top)) + 1, 0)
-    n_docs = docs.count()
-    totals = counts.agg(F.sum("n"), F.count("*")).first()
-    by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).toPandas()
-    word = top["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(word)
-    model = ClassModel(word[order], top["n"].to_numpy(np.int64)[order], top["unit"].to_numpy(np.int64)[order],
-                       np.zeros(_UNITS, int), np.zeros((1, 1)), np.zeros(1), n_docs, (totals[0] or 0) + n_docs, totals[1] + (n_docs > 0))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _count_pairs(docs: DataFrame, shared, number: int, label) -> np.ndarray:
+    """How often each of ``number`` labels follows each other; ``label(model, words)`` labels the words of some texts."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(_UNITS * _UNITS, np.int64)
+        pairs = np.zeros(number * number, np.int64)
         for batch in batches:
             for a, b in slices(batch.column("text")):
                 words = hash_words(batch.column("text").slice(a, b - a), lower=True)
-                units, _ = _with_ends(shared.value.units(words)[0], words.counts)
-                pairs += np.bincount(units[:-1] * _UNITS + units[1:], minlength=len(pairs))
+                labels, _ = _with_ends(label(shared.value, words), words.counts)
+                pairs += np.bincount(labels[:-1] * number + labels[1:], minlength=len(pairs))
         key = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(pairs[key])], ["pair", "n"])
 
-    # A row for each pair of units at most, however many texts there are.
+    # A row for each pair of labels at most, however many texts there are.
     found = docs.select("text").mapInArrow(pair, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    pairs = np.zeros(_UNITS * _UNITS)
+    pairs = np.zeros(number * number)
     pairs[found["pair"].to_numpy(np.int64)] = found["n"]
-    pairs = pairs.reshape(_UNITS, _UNITS)
-    model.classes = exchange_classes(pairs, CLASSES)
-
-    member = np.eye(CLASSES)[model.classes]
-    follows = member.T @ pairs @ member
-    prior = (follows.sum(axis=0) + 1) / (follows.sum() + CLASSES)
-    model.follows = np.log10((follows + 10 * prior) / (follows.sum(axis=1, keepdims=True) + 10))
-    occurs, distinct = np.zeros(_UNITS), np.zeros(_UNITS)
-    occurs[1 + WORDS + by_ending["ending"]], distinct[1 + WORDS + by_ending["ending"]] = by_ending["n"], by_ending["distinct"]
-    alone = top[top["unit"] > 0]
-    np.subtract.at(occurs, 1 + WORDS + alone["ending"].to_numpy(), alone["n"].to_numpy())
-    np.subtract.at(distinct, 1 + WORDS + alone["ending"].to_numpy(), 1)
-    occurs[alone["unit"]], distinct[alone["unit"]] = alone["n"], 1
-    model.mass = np.log10(member.T @ occurs + 0.5 * (member.T @ distinct + 1))
+    return pairs.reshape(number, number)
+
+
+def _neighbours(docs: DataFrame, shared) -> DataFrame:
+    """For each clustered word (by its place) how often each class follows it, and, numbered from CLASSES on, precedes it."""
+    sides = 2 * CLASSES
+
+    def packed(keys: list[np.ndarray]) -> pa.RecordBatch:
+        key, n = np.unique(np.concatenate(keys), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(key // sides), pa.array(key % sides), pa.array(n)], ["word", "side", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, waiting = [], 0
+        for batch in batches:
+            for a, b in slices(batch.column("text")):
+                words = hash_words(batch.column("text").slice(a, b - a), lower=True)
+                at, held = shared.value.find(words)
+                classes, ends = _with_ends(shared.value.classes(words, at, held), words.counts)
+                place = np.delete(np.arange(1, len(classes)), ends - 1)
+                free = held & (shared.value.counts[at] >= LEAST) if len(shared.value.counts) else held
+                at, place = at[free] * sides, place[free]
+                keys += [at + classes[place + 1], at + CLASSES + classes[place - 1]]
+                waiting += 2 * len(at)
+                if waiting >= WINDOW:
+                    yield packed(keys)
+                    keys, waiting = [], 0
+        if keys:
+            yield packed(keys)
+
+    return docs.select("text").mapInArrow(count, "word long, side long, n long").groupBy("word", "side").agg(F.sum("n").alias("n"))
+
+
+def _choose(neighbours: DataFrame, shared) -> DataFrame:
+    """The class in which each word is most probable, given its neighbours: word, class."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        gain = np.concatenate([model.follows.T, model.follows])  # of each class, by the class after and the one before
+        for batch in batches:
+            for a in range(0, len(batch), 1 << 13):
+                part = batch.slice(a, 1 << 13)
+                sides = part.column("sides")
+                found = sides.flatten()
+                row = np.repeat(np.arange(len(part)), np.diff(sides.offsets.to_numpy()))
+                counts = np.zeros((len(part), 2 * CLASSES))
+                counts[row, found.field("side").to_numpy()] = found.field("n").to_numpy()
+                score = counts @ gain - counts[:, :CLASSES].sum(axis=1, keepdims=True) * model.mass
+                score[:, _END] = -np.inf
+                yield pa.RecordBatch.from_arrays([part.column("word"), pa.array(score.argmax(axis=1))], ["word", "class"])
+
+    # At most 2 * CLASSES entries for each word.
+    return neighbours.groupBy("word").agg(F.collect_list(F.struct("side", "n")).alias("sides")).mapInArrow(choose, "word long, class long")
+
+
+def fit(docs: DataFrame, counts: DataFrame) -> ClassModel:
+    """Cluster the words of ``docs`` (text), given their ``counts``, and estimate the model."""
+    top = frequent_words(counts).toPandas().sort_values("word", key=lambda w: w.to_numpy(np.int64).view(np.uint64), ignore_index=True)
+    n_docs = docs.count()
+    totals = counts.agg(F.sum("n"), F.count("*")).first()
+    endings = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).toPandas()
+    often, ending = top["n"].to_numpy(np.int64), top["ending"].to_numpy(np.int64)
+    first = np.lexsort((top["word"].to_numpy(np.int64), -often))[:WORDS]
+    unit = np.full(len(top), -1)
+    unit[first] = 1 + np.arange(len(first))
+    model = ClassModel(top["word"].to_numpy(np.int64).view(np.uint64), often, unit, 1 + WORDS + np.arange(ENDINGS), np.zeros((1, 1)),
+                       np.zeros(1), n_docs, (totals[0] or 0) + n_docs, totals[1] + (n_docs > 0))
+    context = docs.sparkSession.sparkContext
+    label = lambda model, words: model.classes(words, *model.find(words))
+    units = _count_pairs(docs, context.broadcast(model), _UNITS, label)  # of the first words and endings, as their own classes
+    classes = exchange_classes(units, CLASSES)
+    model.own, model.by_ending = np.where(unit >= 0, classes[unit], -1).astype(np.int8), classes[1 + WORDS :]
+    member = np.eye(CLASSES)[classes]
+    pairs = member.T @ units @ member
+
+    def estimate() -> None:
+        prior = (pairs.sum(axis=0) + 1) / (pairs.sum() + CLASSES)
+        model.follows = np.log10((pairs + 10 * prior) / (pairs.sum(axis=1, keepdims=True) + 10))
+        occurs, distinct, own = np.zeros(ENDINGS), np.zeros(ENDINGS), model.own >= 0
+        occurs[endings["ending"]], distinct[endings["ending"]] = endings["n"], endings["distinct"]
+        occurs -= np.bincount(ending[own], often[own], ENDINGS)
+        distinct -= np.bincount(ending[own], minlength=ENDINGS)
+        mass = np.bincount(model.by_ending, occurs + 0.5 * distinct, CLASSES) + np.bincount(model.own[own], often[own] + 0.5, CLASSES)
+        model.mass = np.log10(mass + 0.5)
+
+    estimate()
+    for _ in range(SWEEPS):
+        shared = context.broadcast(model)
+        chosen = _choose(_neighbours(docs, shared), shared).toPandas()  # of the words held, at most
+        model.own = model.own.copy()
+        model.own[chosen["word"].to_numpy(np.int64)] = chosen["class"]
+        pairs = _count_pairs(docs, context.broadcast(model), CLASSES, label)
+        estimate()
     return model
 
 
@@ -156,15 +235,15 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFr
         for batch in batches:
             for a, b in slices(batch.column("text")):
                 words = hash_words(batch.column("text").slice(a, b - a), lower=True)
-                units, known = model.units(words)
-                units, ends = _with_ends(units, words.counts)
-                classes = model.classes[units]
+                at, known = model.find(words)
+                classes, ends = _with_ends(model.classes(words, at, known), words.counts)
                 moves = _sums(model.follows[classes[:-1], classes[1:]], ends)
                 after_word = np.cumsum(words.counts)
-                held = _sums(np.where(known >= 0, np.log10(np.maximum(known, 0) + 0.5), 0), after_word)
+                occurs = model.counts[at] if len(model.counts) else np.zeros(len(at))
+                held = _sums(np.where(known, np.log10(occurs + 0.5), 0), after_word)
                 inner = classes[1:][np.delete(np.arange(len(classes) - 1), ends - 1)]
                 mass = _sums(model.mass[inner], after_word)
-                rare = known < 0
+                rare = ~known
                 lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(rare)][np.r_[0, after_word]], pa.int32()), pa.array(signed(words.hash[rare])))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(a, b - a), pa.array(words.counts + 1), pa.array(_sums(~rare, after_word) + (model.tokens > 0)),

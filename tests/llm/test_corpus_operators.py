@@ -227,3 +227,40 @@ def test_class_model_beats_word_frequencies(spark, data_root, empty):
     docs = documents(spark, f"{data_root}/sf0.001")
     counts = count_words(empty)
     assert score_texts(docs.limit(3), fit(empty, counts), counts).count() == 3
+
+
+def test_word_scores_match_their_formula(spark, docs, texts):
+    """The plain word score and all counts, for texts the model has and has not learned from."""
+    import math
+
+    from callgrade.llm.language_model import count_words, fit, score_texts
+
+    split = lambda text: WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text)) + [None]
+    train = docs.where("doc_id % 3 > 0")
+    counts = count_words(train).cache()
+    found = {r.doc_id: r for r in score_texts(docs, fit(train, counts), counts).collect()}
+    known = collections.Counter(w for i, text in texts.items() if i % 3 for w in split(text))
+    total = sum(known.values())
+    for i, text in texts.items():
+        words = split(text)
+        want = sum(math.log10((known[w] + 0.5) / (total + 0.5 * (len(known) + 1))) for w in words)
+        assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(words), sum(known[w] > 0 for w in words), total)
+        assert abs(found[i].base_score - want) < 1e-6 * len(words) and found[i].score < 0
+
+
+def test_words_choose_classes_by_their_neighbours(spark):
+    """Made-up sentences of the form determiner, noun, verb; no ending tells nouns from verbs."""
+    from callgrade.llm.language_model import count_words, fit
+    from callgrade.llm.text import hash_words
+
+    draw = random.Random(1)
+    nouns, verbs = ([f"{c}{i}q" for i in range(700)] for c in "nv")
+    rows = [(i, " ".join(f"the {draw.choice(nouns)} {draw.choice(verbs)}" for _ in range(200))) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = fit(docs, count_words(docs).cache())
+    import pyarrow as pa
+
+    def classes(words):
+        found = hash_words(pa.array(words))
+        return collections.Counter(model.classes(found, *model.find(found)).tolist())
+    assert sum((classes(nouns) & classes(verbs)).values()) < 0.02 * 700
