@@ -29,8 +29,8 @@ LEAST = 5
 #: Times that all those words choose their class.
 SWEEPS = 2
 #: Most words whose counts and classes every worker holds, 17 bytes each. A corpus with more words that occur LEAST times
-#: has so much text that those beyond this are rare in it: fewer than one word in two million each.
-FREQUENT = 1 << 21
+#: has so much text that those beyond this are rare in it: fewer than one word in a million each.
+FREQUENT = 1 << 20
 #: Neighbours that are counted together before they are passed on.
 WINDOW = 1 << 20
 _END = 0  # the unit of the token that ends each text
@@ -144,8 +144,7 @@ def _neighbours(docs: DataFrame, shared) -> DataFrame:
                 at, held = shared.value.find(words)
                 classes, ends = _with_ends(shared.value.classes(words, at, held), words.counts)
                 place = np.delete(np.arange(1, len(classes)), ends - 1)
-                free = held & (shared.value.counts[at] >= LEAST) if len(shared.value.counts) else held
-                at, place = at[free] * sides, place[free]
+                at, place = at[held] * sides, place[held]
                 keys += [at + classes[place + 1], at + CLASSES + classes[place - 1]]
                 waiting += 2 * len(at)
                 if waiting >= WINDOW:
@@ -181,7 +180,7 @@ def _choose(neighbours: DataFrame, shared) -> DataFrame:
 
 def fit(docs: DataFrame, counts: DataFrame) -> ClassModel:
     """Cluster the words of ``docs`` (text), given their ``counts``, and estimate the model."""
-    top = frequent_words(counts).toPandas().sort_values("word", key=lambda w: w.to_numpy(np.int64).view(np.uint64), ignore_index=True)
+    top = frequent_words(counts.where(F.col("n") >= LEAST)).toPandas().sort_values("word", key=lambda w: w.to_numpy(np.int64).view(np.uint64), ignore_index=True)
     n_docs = docs.count()
     totals = counts.agg(F.sum("n"), F.count("*")).first()
     endings = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).toPandas()
