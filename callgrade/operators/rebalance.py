@@ -20,6 +20,8 @@ from callgrade.operators.sampling import exact_sample_per_class
 FEATURES = ["googRtt", "PL", "Nacks", "Plis"]
 OVERSAMPLE_TARGETS = {0: 8000, 1: 7600, 2: 9500, 4: 7800, 6: 10500, 7: 7700, 8: 9000}
 UNDERSAMPLE_TARGETS = {3: 11000, 5: 10500, 9: 10000}
+#: Cells in which parents of synthetic rows are numbered, each by one task.
+ID_CELLS = 4096
 
 
 def _no_null(df: DataFrame, features: list[str]) -> DataFrame:
@@ -61,8 +63,8 @@ def smote_to_targets(df: DataFrame, targets: dict[int, int] = OVERSAMPLE_TARGETS
     (target - c) div c synthetic children, and an exact random (target - c) mod c of them
     one more, so the class ends at exactly ``target``. Synthetic rows have a null id;
     with ``point_id`` every row also gets a unique id in that column (synthetic ones
-    negative, made from parent id and copy number) for later neighbour searches. Ids must
-    not be negative, and one that is too large for that numbering raises an error.
+    negative, made from the parent's number and the copy's) for later neighbour searches.
+    Ids of the input must be unique and not negative.
     """
     spark = df.sparkSession
     clean = _no_null(df, features)
@@ -83,9 +85,12 @@ def smote_to_targets(df: DataFrame, targets: dict[int, int] = OVERSAMPLE_TARGETS
     edges = knn(grow, features, k, id_col=id_col, by=label)
     chosen = pick_neighbors(parents.select("_pid", "_copy"), edges, id_col, seed)
     synth = interpolate_rows(chosen, grow, features, id_col, seed)
-    labels = grow.select(F.col(id_col).alias("_pid"), label)
+    # Numbers for the parents, smaller than their ids: the place in a cell of ids, and the cell.
+    cell = F.pmod(F.xxhash64(id_col), F.lit(ID_CELLS))
+    place = F.row_number().over(Window.partitionBy(cell).orderBy(id_col)) - 1
+    labels = grow.select(F.col(id_col).alias("_pid"), label, (place.cast("long") * ID_CELLS + cell).alias("_number"))
     most = (plan.agg(F.max("_q")).first()[0] or 0) + 1  # copies of one parent
-    synthetic_id = -(F.col("_pid") * F.lit(most).cast("long") + F.col("_copy"))
+    synthetic_id = -(F.col("_number") * F.lit(most).cast("long") + F.col("_copy"))
     synth = synth.join(labels, "_pid").select(
         F.lit(None).cast("long").alias(id_col), F.lit(True).alias("synthetic"),
         *[F.col(c) for c in features], F.col(label).cast("int"), synthetic_id.alias("_point"))

@@ -136,22 +136,20 @@ def class_counts(df: DataFrame, label: str = "label") -> dict:
 
 def rebalance(labelled: DataFrame, over: dict[int, int] = RB.OVERSAMPLE_TARGETS,
               under: dict[int, int] = RB.UNDERSAMPLE_TARGETS, k: int = 5, seed: int = 42,
-              under_seed: int = 513, log_counts: bool = True) -> DataFrame:
-    """SMOTE to targets, remove Tomek links, undersample; returns (googRtt, PL, Nacks, Plis, label) rows."""
+              under_seed: int = 513, log_counts: bool = True, features: list[str] = FEATURES) -> DataFrame:
+    """SMOTE to targets, remove Tomek links, undersample; returns rows of the features and label."""
     ensure_checkpoint_dir(labelled.sparkSession)
-    clean = M.no_null(labelled, FEATURES)
-    if log_counts:
-        log.info("class counts before rebalancing: %s", class_counts(clean))
-    enlarged = RB.smote_to_targets(clean, over, k, seed, point_id="_point").checkpoint()
-    if log_counts:
-        log.info("after oversampling: %s", class_counts(enlarged))
-    cleaned = RB.remove_tomek_links(enlarged, id_col="_point").checkpoint()
-    if log_counts:
-        log.info("after removing Tomek links: %s", class_counts(cleaned))
-    cut = SA.undersample_to_targets(cleaned, under, seed=under_seed, id_col="_point")
-    if log_counts:
-        log.info("after undersampling: %s", class_counts(cut))
-    return cut
+
+    def counted(df: DataFrame, when: str) -> DataFrame:
+        if log_counts:
+            log.info("class counts %s: %s", when, class_counts(df))
+        return df
+
+    clean = counted(M.no_null(labelled, features), "before rebalancing")
+    enlarged = RB.smote_to_targets(clean, over, k, seed, features, point_id="_point").checkpoint()
+    cleaned = RB.remove_tomek_links(counted(enlarged, "after oversampling"), features, id_col="_point").checkpoint()
+    cut = SA.undersample_to_targets(counted(cleaned, "after removing Tomek links"), under, seed=under_seed, id_col="_point")
+    return counted(cut, "after undersampling")
 
 
 def run_rebalance(spark: SparkSession, input_path: str, output_path: str) -> str:

@@ -124,30 +124,51 @@ def pca_label_dataset(spark: SparkSession, data_dir: str, k_pca: int = 3, k: int
 _SERVED: dict[str, str] = {}
 
 
-def save_grading_metadata(spark: SparkSession, model_dir: str, label_grades: DataFrame) -> None:
+def save_grading_metadata(spark: SparkSession, model_dir: str, label_grades: DataFrame, features: list[str] = FEATURES) -> None:
     """Store the feature order and the label-to-grade map beside the model."""
     label_grades.select("label", "grade").write.mode("overwrite").parquet(os.path.join(model_dir, "label_grades"))
-    meta = json.dumps({"features": FEATURES, "good_label": G.GOOD_LABEL})
+    meta = json.dumps({"features": features, "good_label": G.GOOD_LABEL})
     spark.createDataFrame([(meta,)], "value string").write.mode("overwrite").text(os.path.join(model_dir, "grading"))
 
 
-def train_served(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Split 70/30 by row_id, rebalance only the training part, fit the forest, save, reload and evaluate."""
-    labelled = M.no_null(read_table(spark, data_dir, "labelled_samples"), FEATURES)
-    split = SA.train_test_split(labelled, (0.7, 0.3), SEED)
-    train = rebalance(split.filter(F.col("side") == "train").drop("side"), log_counts=False)
-    train = train.select(*[F.col(c).cast("double") for c in FEATURES], F.col("label").cast("double")).persist()
-    test = split.filter(F.col("side") == "test")
-    model = M.forest_pipeline(FEATURES, 100, 4, SEED).fit(train)
+def split_samples(labelled: DataFrame, features: list[str] = FEATURES) -> tuple[DataFrame, DataFrame]:
+    """The training and the test part (70/30) of the rows without a null feature, fixed by row_id."""
+    split = SA.train_test_split(M.no_null(labelled, features), (0.7, 0.3), SEED)
+    return tuple(split.filter(F.col("side") == side).drop("side") for side in ("train", "test"))
+
+
+def train_grader(spark: SparkSession, labelled: DataFrame, label_grades: DataFrame, model_dir: str,
+                 features: list[str] = FEATURES, targets: dict[int, int] | None = None) -> DataFrame:
+    """Fit a forest on the rebalanced training part, save it with its grades, and score the test part with the saved model.
+
+    ``targets`` are class sizes to grow or cut to; by default those of the served grader's labels.
+    """
+    train, test = split_samples(labelled, features)
+    sizes = {"over": targets, "under": targets} if targets else {}
+    train = rebalance(train, log_counts=False, features=features, **sizes)
+    train = train.select(*[F.col(c).cast("double") for c in features], F.col("label").cast("double")).persist()
     model_path = os.path.join(model_dir, "model")
-    model.write().overwrite().save(model_path)
-    save_grading_metadata(spark, model_dir, read_table(spark, data_dir, "label_grades"))
-    reloaded = PipelineModel.load(model_path)
-    stats = reloaded.transform(test).agg(
-        F.count("*").alias("test_rows"),
-        F.avg((F.col("prediction") == F.col("label").cast("double")).cast("double")).alias("accuracy")).first()
-    return spark.createDataFrame([(train.count(), stats["test_rows"], stats["accuracy"])],
-                                 "train_rows long, test_rows long, accuracy double")
+    M.forest_pipeline(features, 100, 4, SEED).fit(train).write().overwrite().save(model_path)
+    save_grading_metadata(spark, model_dir, label_grades, features)
+    stats = _evaluate(PipelineModel.load(model_path), test)
+    return spark.createDataFrame([(train.count(), *stats)], EVALUATION)
+
+
+EVALUATION = "train_rows long, test_rows long, accuracy double, majority_share double"
+
+
+def _evaluate(model: PipelineModel, test: DataFrame) -> tuple[int, float | None, float | None]:
+    """Rows of the test part, the share predicted correctly, and the share of its most frequent label."""
+    by_label = model.transform(test).groupBy("label").agg(
+        F.count("*").alias("n"), F.count_if(F.col("prediction") == F.col("label").cast("double")).alias("right"))
+    rows, right, most = by_label.agg(F.coalesce(F.sum("n"), F.lit(0)), F.sum("right"), F.max("n")).first()
+    return rows, right / rows if rows else None, most / rows if rows else None
+
+
+def train_served(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Train the served grader on the exported labelled samples."""
+    return train_grader(spark, read_table(spark, data_dir, "labelled_samples"), read_table(spark, data_dir, "label_grades"),
+                        model_dir).drop("majority_share")
 
 
 def served_model_dir(spark: SparkSession, data_dir: str) -> str:
@@ -177,11 +198,11 @@ def evaluate_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
                          vector_to_array("probability").alias("probability"))
 
 
-def forest_scorer(model: PipelineModel):
-    """A scorer for the grading job: predictions for samples with all four features, null otherwise."""
+def forest_scorer(model: PipelineModel, features: list[str] = FEATURES):
+    """A scorer for the grading jobs: predictions for samples with all features, null otherwise."""
     def score(timeline: DataFrame) -> DataFrame:
         complete = F.col("is_sample")
-        for c in FEATURES:
+        for c in features:
             complete = complete & F.col(c).isNotNull()
         scored = model.transform(timeline)
         drop = [c for c in scored.columns if c in ("features", "rawPrediction", "probability")]
@@ -210,18 +231,10 @@ def decode_grade_frames_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _train_eval(spark: SparkSession, labelled: DataFrame, pipeline, weights, name: str) -> DataFrame:
     split = SA.train_test_split(labelled, weights, SEED).persist()
     train = split.filter(F.col("side") == "train")
-    test = split.filter(F.col("side") == "test")
-    model = pipeline.fit(train)
     path = os.path.join(work_dir(spark, name), "model")
-    model.write().overwrite().save(path)
-    scored = PipelineModel.load(path).transform(test)
-    stats = scored.agg(
-        F.count("*").alias("test_rows"),
-        F.avg((F.col("prediction") == F.col("label").cast("double")).cast("double")).alias("accuracy")).first()
-    top = test.groupBy("label").agg(F.count("*").alias("_n")).agg(F.max("_n").alias("_top")).first()["_top"]
-    share = (top or 0) / stats["test_rows"] if stats["test_rows"] else None
-    return spark.createDataFrame([(train.count(), stats["test_rows"], stats["accuracy"], share)],
-                                 "train_rows long, test_rows long, accuracy double, majority_share double")
+    pipeline.fit(train).write().overwrite().save(path)
+    stats = _evaluate(PipelineModel.load(path), split.filter(F.col("side") == "test"))
+    return spark.createDataFrame([(train.count(), *stats)], EVALUATION)
 
 
 def train_forest_thinned(spark: SparkSession, data_dir: str, max_iter: int = 5000) -> DataFrame:

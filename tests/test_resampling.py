@@ -21,9 +21,9 @@ def samples(spark):
     rows, at = [], 0
     for label, n, spread in ((0, 30, 50), (1, 8, 9), (2, 400, 3), (3, 1, 9)):
         for values in draw.integers(0, spread, (n, 4)).tolist():
-            rows.append((at * 7919, *values, label))
+            rows.append(((1 << 62) + at * 7919, *values, label))
             at += 1
-    rows.append((at * 7919, 5, 1, None, 0, 2))
+    rows.append(((1 << 62) + at * 7919, 5, 1, None, 0, 2))
     return spark.createDataFrame(rows, SCHEMA).repartition(4).cache()
 
 
