@@ -29,8 +29,8 @@ LEAST = 5
 #: Times that all those words choose their class; more gain less than 0.005 a token on held-out texts.
 SWEEPS = 1
 #: Most words whose counts and classes every worker holds, 17 bytes each. A corpus with more words that occur LEAST times
-#: has so much text that those beyond this are rare in it: fewer than one word in a million each.
-FREQUENT = 1 << 20
+#: has so much text that those beyond this are rare in it: fewer than four words in a million each.
+FREQUENT = 1 << 18
 #: Neighbours that are counted together before they are passed on.
 WINDOW = 1 << 20
 _END = 0  # the unit of the token that ends each text
