@@ -17,7 +17,7 @@ from callgrade.llm.frames import documents
 
 SAMPLES = 64
 #: Documents in a range of doc_ids, and the most ranges there are.
-PER_RANGE, MOST_RANGES = 4000, 10_000
+PER_RANGE, MOST_RANGES = 1000, 10_000
 NO_ID = -(1 << 63)
 
 
@@ -75,7 +75,8 @@ def _in_ranges(docs: DataFrame) -> DataFrame:
     guests = [(part, following) for (part, _), (_, following) in zip(firsts, firsts[1:] + firsts[:1])]
     guests = docs.sparkSession.createDataFrame(guests, "guest_of int, id long")  # a row per range
     visiting = docs.drop("part").join(F.broadcast(guests), "id").withColumnRenamed("guest_of", "part").withColumn("guest", F.lit(True))
-    return docs.withColumn("guest", F.lit(False)).unionByName(visiting)
+    # About a task for each range: with several ranges in a task, their words outgrow its memory and spill.
+    return docs.withColumn("guest", F.lit(False)).unionByName(visiting).repartition(n, "part")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
