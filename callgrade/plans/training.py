@@ -103,7 +103,7 @@ def pca_label_dataset(spark: SparkSession, data_dir: str, k_pca: int = 3, k: int
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     out_dir = work_dir(spark, "pca-labels")
-    ext = M.no_null(FE.extended_features(read_table(spark, data_dir, "stream_reports")), EXTENDED_FEATURES)
+    ext = M.no_null(FE.extended_features(read_table(spark, data_dir, "stream_reports")), EXTENDED_FEATURES).persist()  # four passes read it
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=EXTENDED_FEATURES, outputCol="features"),
         StandardScaler(inputCol="features", outputCol="scaledFeatures", withMean=True, withStd=True),
@@ -115,6 +115,7 @@ def pca_label_dataset(spark: SparkSession, data_dir: str, k_pca: int = 3, k: int
     labelled = model.transform(ext).withColumn("label", F.col("label").cast("int"))
     back = vector_json_roundtrip(spark, labelled, ["features", "scaledFeatures", "pcaFeatures", "probability"],
                                  os.path.join(out_dir, "labelled"))
+    ext.unpersist()
     return back.select("row_id", "ts", "pcId", "ssrc", *EXTENDED_FEATURES, "label",
                        *[vector_to_array(c).alias(c) for c in ["scaledFeatures", "pcaFeatures", "probability"]])
 
