@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 # Timestamps keep microseconds and the zone through text formats.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 TEXT_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT}
+#: Rows in a CSV file, at most. Values may hold line breaks, so one task reads a file from end to end.
+CSV_ROWS = 250_000
 
 
 def json_sink(df: DataFrame, path: str, drop: tuple[str, ...] = ("features", "scaledFeatures"),
@@ -58,7 +60,7 @@ def csv_roundtrip(spark: SparkSession, df: DataFrame, schema: T.StructType, path
     """Write CSV with a header (ISO timestamps with microseconds, nulls as empty fields, empty strings quoted) and read it back."""
     opts = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true",
             "escape": '"', **TEXT_OPTIONS}
-    df.select(*[f.name for f in schema.fields]).write.mode("overwrite").options(**opts).csv(path)
+    df.select(*[f.name for f in schema.fields]).write.mode("overwrite").options(**opts, maxRecordsPerFile=CSV_ROWS).csv(path)
     # An empty field is null whatever ``nullValue`` says; no text may be taken for null besides.
     return spark.read.schema(schema).options(**opts, nullValue="\0", emptyValue="").csv(path)
 

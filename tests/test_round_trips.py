@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 from callgrade.functions.columns import INTEGER_TOKEN
 from callgrade.operators.parsing import parse_points, parse_sample_lines
 from callgrade.session import work_dir
+from callgrade.sources import sinks
 from callgrade.sources.sinks import csv_roundtrip
 
 
@@ -33,3 +34,10 @@ def test_centres_replace_a_large_class(spark, sf001):
     out = centroid_undersample(spark, sf001, targets={3: 5})
     of_class = out.where("label = 3").select("centroid").collect()
     assert len(of_class) == 5 and all(r.centroid for r in of_class)
+
+
+def test_csv_files_hold_a_limited_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_ROWS", 30)
+    rows = spark.range(100).coalesce(1).selectExpr("id", "concat('first line\\n', id) AS text")
+    back = sinks.csv_roundtrip(spark, rows, rows.schema, str(tmp_path / "csv"))
+    assert len(back.inputFiles()) == 4 and sorted(back.collect()) == sorted(rows.collect())
