@@ -147,7 +147,7 @@ def train_grader(spark: SparkSession, labelled: DataFrame, label_grades: DataFra
     train, test = split_samples(labelled, features)
     sizes = {"over": targets, "under": targets} if targets else {}
     train = rebalance(train, log_counts=False, features=features, **sizes)
-    train = train.select(*[F.col(c).cast("double") for c in features], F.col("label").cast("double")).persist()
+    train = M.dealt_for_forest(train.select(*[F.col(c).cast("double") for c in features], F.col("label").cast("double")))
     model_path = os.path.join(model_dir, "model")
     M.forest_pipeline(features, 100, 4, SEED).fit(train).write().overwrite().save(model_path)
     save_grading_metadata(spark, model_dir, label_grades, features)

@@ -34,7 +34,7 @@ def fold(row_id: str = "row_id") -> Column:
 def _balanced(rows: DataFrame) -> DataFrame:
     """Rebalanced as for the served grader; kept, as several forests learn from it."""
     rows = rebalance(rows, log_counts=False)
-    return rows.select(*(F.col(c).cast("double") for c in FEATURES), F.col("label").cast("double")).persist()
+    return M.dealt_for_forest(rows.select(*(F.col(c).cast("double") for c in FEATURES), F.col("label").cast("double")))
 
 
 def _forest(trees: int, depth: int) -> Pipeline:
@@ -53,7 +53,6 @@ def tune_forest(spark: SparkSession, labelled: DataFrame, label_grades: DataFram
     tally = {size: defaultdict(lambda: [0, 0]) for size in grid}  # rows and right predictions of each label
     for held_out in range(FOLDS):
         learn = _balanced(train.where(F.col("fold") != held_out).drop("fold"))
-        learn.count()
         unseen = train.where(F.col("fold") == held_out)
 
         def predicted(size: tuple[int, int]):

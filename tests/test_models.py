@@ -1,6 +1,7 @@
 """Invariants of fitted models: k-means fixed points, forest probabilities, saved-model reloads."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from callgrade.operators import models as M
 from callgrade.operators.features import extract_sender_features
@@ -33,3 +34,11 @@ def test_saved_forest_probabilities(spark, data_root):
         p = np.array(r.probability)
         assert abs(p.sum() - 1.0) < 1e-9 and (p >= 0).all()
         assert r.prediction == int(np.argmax(p))
+
+
+def test_forest_rows_are_dealt_out_evenly(spark, monkeypatch):
+    monkeypatch.setattr(M, "FOREST_ROWS", 100)
+    rows = spark.range(1000).coalesce(1)
+    dealt = M.dealt_for_forest(rows)
+    sizes = [r["n"] for r in dealt.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 100 and dealt.exceptAll(rows).isEmpty()
