@@ -42,6 +42,22 @@ def test_synthetic_rows_lie_between_a_row_and_one_of_its_five_nearest(samples):
             assert (between & (apart <= near[:, None] + 1e-9)).any()
 
 
+def test_links_are_searched_among_two_rows_of_equal_ones(samples, monkeypatch):
+    """The links are those of a plain search through all rows, many of which are equal."""
+    rows = samples.where("Nacks is not null").withColumn("label", F.pmod(F.xxhash64("row_id"), F.lit(3)).cast("int"))
+    found = sorted((r.row_id, *(r[c] for c in RB.FEATURES), r.label) for r in rows.collect())
+    x, ids, labels = np.array([r[1:5] for r in found]), [r[0] for r in found], [r[5] for r in found]
+    apart = ((x[:, None] - x[None]) ** 2).sum(axis=2)
+    np.fill_diagonal(apart, 1 << 40)
+    nearest = apart.argmin(axis=1)  # of equally near rows, that with the lowest id
+    expected = {(ids[a], ids[b]) for a, b in enumerate(nearest) if a < b and nearest[b] == a and labels[a] != labels[b]}
+
+    searched, knn = [], RB.knn
+    monkeypatch.setattr(RB, "knn", lambda points, *args, **kw: searched.append(points.count()) or knn(points, *args, **kw))
+    assert {tuple(r) for r in RB.tomek_links(rows).collect()} == expected != set()
+    assert searched == [sum(min(n, 2) for n in collections.Counter(map(tuple, x.tolist())).values())]
+
+
 @pytest.mark.parametrize("target", [7, 60, 399])
 def test_centres_have_exactly_the_target_size(samples, target):
     """81 distinct vectors: more than some targets and fewer than others."""
